@@ -10,8 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockflow.operators import dashboard as d
 from stockflow.operators import events as ev
 from stockflow.operators import metrics as m
+from stockflow.operators import orders as orders_ops
+from stockflow.operators import quality as q
 from stockflow.session import load_table
 
 
@@ -80,3 +83,91 @@ def with_region(spark: SparkSession, root: str) -> DataFrame:
 
 def with_atp(spark: SparkSession, root: str) -> DataFrame:
     return ev.with_atp(load_table(spark, root, "inventory_snapshots"))
+
+
+# Reporting instant of the registered dashboard views; callers pass their own.
+REPORT_AS_OF = "2026-03-08T18:00:00Z"
+
+
+def order_status(spark: SparkSession, root: str) -> DataFrame:
+    return orders_ops.order_status(event_log(spark, root))
+
+
+def backorders_later_allocated(spark: SparkSession, root: str) -> DataFrame:
+    return orders_ops.backorders_later_allocated(event_log(spark, root))
+
+
+def unknown_fc_events(spark: SparkSession, root: str) -> DataFrame:
+    return q.unknown_fc_events(
+        load_table(spark, root, "inventory_events"), load_table(spark, root, "fulfillment_centers")
+    )
+
+
+def region_mismatch_events(spark: SparkSession, root: str) -> DataFrame:
+    return q.region_mismatch_events(
+        load_table(spark, root, "inventory_events"), load_table(spark, root, "fulfillment_centers")
+    )
+
+
+def duplicate_event_report(spark: SparkSession, root: str) -> DataFrame:
+    return q.duplicate_event_report(load_table(spark, root, "inventory_events"))
+
+
+def fc_daily_summary(spark: SparkSession, root: str) -> DataFrame:
+    return q.fc_daily_summary(event_log(spark, root))
+
+
+def dashboard_scope(
+    spark: SparkSession,
+    root: str,
+    as_of: str = REPORT_AS_OF,
+    window: str = "15 minutes",
+    fc_id: str | None = "FC-01",
+    region: str | None = None,
+    sku: str | None = "sku-000004",
+) -> DataFrame:
+    events = event_log(spark, root)
+    return ev.select_normalized(d.scope(events, as_of, window, fc_id, region, sku))
+
+
+def success_kpi(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF) -> DataFrame:
+    return d.success_kpi(d.pairs_as_of(event_log(spark, root), as_of), as_of)
+
+
+def negative_inventory_kpi(spark: SparkSession, root: str) -> DataFrame:
+    return d.negative_inventory_kpi(load_table(spark, root, "inventory_events"))
+
+
+def lag_kpi(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF) -> DataFrame:
+    return d.lag_kpi(d.pairs_as_of(event_log(spark, root), as_of), as_of)
+
+
+def success_trend(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF) -> DataFrame:
+    return d.success_trend(d.pairs_as_of(event_log(spark, root), as_of), as_of)
+
+
+def lag_distribution(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF) -> DataFrame:
+    return d.lag_distribution(d.pairs_as_of(event_log(spark, root), as_of), as_of)
+
+
+def fc_kpi_board(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF) -> DataFrame:
+    events = event_log(spark, root)
+    return d.fc_kpi_board(
+        events, d.pairs_as_of(events, as_of), load_table(spark, root, "fulfillment_centers"), as_of
+    )
+
+
+def region_kpi_board(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF) -> DataFrame:
+    return d.region_kpi_board(d.pairs_as_of(event_log(spark, root), as_of), as_of)
+
+
+def stock_out_detail(spark: SparkSession, root: str) -> DataFrame:
+    return d.stock_out_detail(m.stock_outs(event_log(spark, root), ordered=False))
+
+
+def top_stock_out_skus(spark: SparkSession, root: str, n: int = d.TOP_SKUS) -> DataFrame:
+    return d.top_stock_out_skus(load_table(spark, root, "inventory_events"), n)
+
+
+def top_backorder_skus(spark: SparkSession, root: str, n: int = d.TOP_SKUS) -> DataFrame:
+    return d.top_backorder_skus(load_table(spark, root, "inventory_events"), n)
