@@ -93,15 +93,20 @@ def select_normalized(events: DataFrame) -> DataFrame:
 # Reference SQL (DuckDB dialect) over the raw tables, used by the tests to
 # check the operators above. ``EVENTS_CTE`` normalizes the log as
 # ``normalize_events`` does: strict ISO-8601 shape, explicit zone or UTC.
-EVENTS_CTE = r"""
+def event_time_sql(col: str) -> str:
+    """DuckDB expression for the UTC instant of ISO-8601 text, NULL for any other text."""
+    return (
+        rf"""CASE WHEN regexp_full_match({col}, '\d{{4}}-\d{{2}}-\d{{2}}[T ]\d{{2}}:\d{{2}}:\d{{2}}(\.\d+)?(Z|[+-]\d{{2}}:\d{{2}})?')
+                AND substr({col}, 12, 2) < '24'
+           THEN try_cast(CASE WHEN regexp_matches({col}, '(Z|[+-]\d{{2}}:\d{{2}})$') THEN {col}
+                              ELSE {col} || 'Z' END AS TIMESTAMPTZ) AT TIME ZONE 'UTC' END"""
+    )
+
+
+EVENTS_CTE = f"""
 ev AS (
   SELECT *, CAST(event_time AS DATE) AS event_date FROM (
-    SELECT *,
-      CASE WHEN regexp_full_match(event_ts, '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?')
-                AND substr(event_ts, 12, 2) < '24'
-           THEN try_cast(CASE WHEN regexp_matches(event_ts, '(Z|[+-]\d{2}:\d{2})$') THEN event_ts
-                              ELSE event_ts || 'Z' END AS TIMESTAMPTZ) AT TIME ZONE 'UTC'
-      END AS event_time
+    SELECT *, {event_time_sql("event_ts")} AS event_time
     FROM inventory_events))
 """
 

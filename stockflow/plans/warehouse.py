@@ -16,6 +16,8 @@ from stockflow.operators import metrics as m
 from stockflow.operators import orders as orders_ops
 from stockflow.operators import quality as q
 from stockflow.session import load_table
+from stockflow.sources import jsonl
+from stockflow.sources import messages as msg
 
 
 def event_log(spark: SparkSession, root: str) -> DataFrame:
@@ -171,3 +173,28 @@ def top_stock_out_skus(spark: SparkSession, root: str, n: int = d.TOP_SKUS) -> D
 
 def top_backorder_skus(spark: SparkSession, root: str, n: int = d.TOP_SKUS) -> DataFrame:
     return d.top_backorder_skus(load_table(spark, root, "inventory_events"), n)
+
+
+def parse_event_lines(spark: SparkSession, root: str) -> DataFrame:
+    return jsonl.parse_event_lines(load_table(spark, root, "event_lines"))
+
+
+def event_line_errors(spark: SparkSession, root: str) -> DataFrame:
+    return jsonl.event_line_errors(load_table(spark, root, "event_lines"))
+
+
+def decode_event_messages(spark: SparkSession, root: str) -> DataFrame:
+    return msg.decode_event_messages(load_table(spark, root, "event_messages"))
+
+
+def message_key_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    return msg.message_key_mismatch(load_table(spark, root, "event_messages"))
+
+
+def late_message_report(spark: SparkSession, root: str) -> DataFrame:
+    return msg.late_message_report(load_table(spark, root, "event_messages"))
+
+
+def publish_event_messages(spark: SparkSession, root: str) -> DataFrame:
+    """The keyed messages that ``sources.messages.publish`` sends for every event."""
+    return msg.encode_messages(load_table(spark, root, "inventory_events"))
