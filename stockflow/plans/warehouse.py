@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.operators import dashboard as d
 from stockflow.operators import events as ev
+from stockflow.operators import ledger
 from stockflow.operators import metrics as m
 from stockflow.operators import orders as orders_ops
 from stockflow.operators import quality as q
@@ -198,3 +199,42 @@ def late_message_report(spark: SparkSession, root: str) -> DataFrame:
 def publish_event_messages(spark: SparkSession, root: str) -> DataFrame:
     """The keyed messages that ``sources.messages.publish`` sends for every event."""
     return msg.encode_messages(load_table(spark, root, "inventory_events"))
+
+
+def running_on_hand(spark: SparkSession, root: str) -> DataFrame:
+    return ledger.running_on_hand(event_log(spark, root), load_table(spark, root, "opening_positions"))
+
+
+def allocate_orders(spark: SparkSession, root: str) -> DataFrame:
+    return ledger.allocate_orders(event_log(spark, root), load_table(spark, root, "opening_positions"))
+
+
+def ledger_final_positions(spark: SparkSession, root: str) -> DataFrame:
+    return ledger.ledger_final_positions(event_log(spark, root), load_table(spark, root, "opening_positions"))
+
+
+def ledger_outcome_events(spark: SparkSession, root: str) -> DataFrame:
+    decisions = ledger.allocate_orders(event_log(spark, root), load_table(spark, root, "opening_positions"))
+    return ledger.ledger_outcome_events(decisions, load_table(spark, root, "fulfillment_centers"))
+
+
+def allocation_decision_audit(spark: SparkSession, root: str) -> DataFrame:
+    events = event_log(spark, root)
+    decisions = ledger.allocate_orders(events, load_table(spark, root, "opening_positions"))
+    return ledger.allocation_decision_audit(events, decisions)
+
+
+def positions(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF) -> DataFrame:
+    return ledger.positions(event_log(spark, root), d.instant(as_of))
+
+
+def snapshot_positions(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF) -> DataFrame:
+    return ledger.snapshot_positions(load_table(spark, root, "inventory_snapshots"), d.instant(as_of))
+
+
+def snapshot_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return ledger.snapshot_reconciliation(
+        load_table(spark, root, "inventory_snapshots"),
+        event_log(spark, root),
+        load_table(spark, root, "opening_positions"),
+    )
