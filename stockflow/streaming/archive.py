@@ -19,24 +19,30 @@ from stockflow.sources.messages import MESSAGE_ID, decode_values
 # Lateness declared on event time; nothing stateful follows it in the archive,
 # so late rows are still written.
 EVENT_WATERMARK = "15 minutes"
-# How long a duplicate copy of a (partition, offset) may trail the first one,
-# measured in broker time, for de-duplication of replayed topic dumps.
-DUPLICATE_WINDOW = "1 hour"
 PARTITION_COLUMNS = ("event_date", "event_type")
 
 
-def decode_stream(messages: DataFrame, duplicate_window: str | None = DUPLICATE_WINDOW) -> DataFrame:
-    """Decode a message stream into normalized events with the event-time watermark.
+def decode_stream(messages: DataFrame, deduplicate: bool = True, watermark: bool = True) -> DataFrame:
+    """Decode a message stream into normalized events.
 
-    With ``duplicate_window`` set, a (partition, offset) seen again within that
-    much broker time is dropped; the state kept for this is bounded by the
-    window. A live topic never repeats an offset, so ``None`` skips the step.
+    A live topic delivers each (partition, offset) once, so ``deduplicate=False``
+    is right there and keeps no state. Replays of stored topic dumps may list a
+    message twice; with ``deduplicate=True`` the stream keeps the first copy of
+    each (partition, offset), exactly. That state grows with the number of
+    messages replayed, which a stored dump bounds.
+
+    The de-duplication runs before the event-time watermark is declared, so it
+    never treats a late event as droppable. ``watermark=True`` declares the
+    15-minute watermark for operators downstream that finalise time windows;
+    jobs that must keep every late row (the archive, running totals) either
+    add nothing stateful after it or pass ``watermark=False``.
     """
-    if duplicate_window:
-        messages = messages.withWatermark("broker_ts", duplicate_window).dropDuplicatesWithinWatermark(
-            list(MESSAGE_ID)
-        )
-    return decode_values(messages).withWatermark("event_time", EVENT_WATERMARK)
+    events = decode_values(messages)
+    if deduplicate:
+        events = events.dropDuplicates(list(MESSAGE_ID))
+    if watermark:
+        events = events.withWatermark("event_time", EVENT_WATERMARK)
+    return events
 
 
 def archive_events(events: DataFrame, archive_root: str, checkpoint: str, **trigger) -> StreamingQuery:
@@ -59,10 +65,10 @@ def archive_events(events: DataFrame, archive_root: str, checkpoint: str, **trig
 
 
 def ingest_messages(
-    messages: DataFrame, archive_root: str, checkpoint: str, duplicate_window: str | None = DUPLICATE_WINDOW, **trigger
+    messages: DataFrame, archive_root: str, checkpoint: str, deduplicate: bool = True, **trigger
 ) -> StreamingQuery:
     """Streaming entry: decode topic messages and append them to the archive."""
-    return archive_events(decode_stream(messages, duplicate_window), archive_root, checkpoint, **trigger)
+    return archive_events(decode_stream(messages, deduplicate), archive_root, checkpoint, **trigger)
 
 
 def jsonl_file_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
