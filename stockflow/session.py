@@ -49,6 +49,25 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/stockflow/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+# Tables of a fixed, small size (one row per FC); they are never spread.
+FIXED_SIZE_TABLES = frozenset({"fulfillment_centers"})
+
+
+def spread(df, min_partitions: int | None = None):
+    """Round-robin ``df`` over at least ``min_partitions`` tasks when its scan yields fewer.
+
+    A file with few row groups scans as few tasks however many cores there
+    are, and every per-row step after it (JSON parsing, time parsing) then runs
+    on those few. Large inputs already split into more tasks than cores, so
+    there this is a no-op. Filters and column pruning still reach the scan.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def load_table(spark: SparkSession, root: str, name: str):
-    """Read the Parquet table ``name`` stored under ``root``."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    """Read the Parquet table ``name`` stored under ``root``, spread over the cluster's cores."""
+    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    return df if name in FIXED_SIZE_TABLES else spread(df)
