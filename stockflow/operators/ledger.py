@@ -36,6 +36,7 @@ from stockflow.schema import (
     POSITION_KEY,
     STOCK_UPDATE,
 )
+from stockflow.session import materialize
 
 # Length of one scan chunk, in seconds of event time.
 CHUNK_SECONDS = 3600
@@ -92,6 +93,9 @@ def _levels(rows: DataFrame, opening: DataFrame, order: list[Column], chunk_seco
             ),
         )
     )
+    # The chunk scan feeds both the rows and the chunk summaries; materialize
+    # it once in the shared checkpoint folder rather than scanning twice.
+    local = materialize(local)
     # One summary row per (key, chunk): the state at the chunk's last row.
     last = F.max_by(F.struct("_local", "_cum"), F.col("_seq"))
     summary = local.groupBy(*_KEY, "_chunk").agg(last.alias("_end"))
@@ -345,7 +349,11 @@ def replay_ledger(events: DataFrame, opening_positions: DataFrame) -> DataFrame:
         F.col("available_qty").isNull().alias("_level_null"),
         "_open_alloc",
     )
-    ordered = rows.repartition(*_KEY).sortWithinPartitions(
+    # An explicit partition count: adaptive execution would otherwise merge
+    # small shuffle partitions and run the Python fold on fewer cores.
+    spark = events.sparkSession
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    ordered = rows.repartition(parts, *_KEY).sortWithinPartitions(
         *_KEY,
         F.col("_kind") != _OPEN,
         F.col("_micros").asc_nulls_first(),

@@ -44,6 +44,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and read it back, cutting its lineage.
+
+    Used where one intermediate result feeds two branches of a plan. Without a
+    configured checkpoint folder the plan is returned unchanged (computed per use).
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder path under the shared work folder."""
     return f"{checkpoint_root(spark)}/stockflow/{purpose}-{uuid.uuid4().hex[:12]}"
