@@ -17,7 +17,7 @@ from stockflow.functions import bucket_bounds, half_up_rate, is_negative, parse_
 from stockflow.operators.events import EVENTS_CTE, of_kind, stock_out_rows
 from stockflow.operators.metrics import lag_eligible, order_allocation_pairs
 from stockflow.operators.ranking import ranked, sort_columns
-from stockflow.schema import ALLOCATED, BACKORDERED
+from stockflow.schema import ALLOCATED, BACKORDERED, ORDER_CREATED
 
 # Headline defaults: a 15-minute window, a 24-hour day, a 10-minute lag target.
 WINDOW = "15 minutes"
@@ -50,6 +50,37 @@ def instant(as_of) -> Column:
     return parse_event_time(F.lit(str(as_of)))
 
 
+def _as_datetime(as_of) -> dt.datetime | None:
+    if isinstance(as_of, dt.datetime):
+        return as_of if as_of.tzinfo is None else as_of.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    try:
+        parsed = dt.datetime.fromisoformat(str(as_of).replace("Z", "+00:00"))
+    except ValueError:
+        return None
+    return parsed if parsed.tzinfo is None else parsed.astimezone(dt.timezone.utc).replace(tzinfo=None)
+
+
+def text_time_prefilter(text_col: str, as_of, span=None) -> Column:
+    """A filter on raw ``event_ts`` text that keeps every row whose parsed time can lie in the window.
+
+    Accepted timestamps start with their local date, which is within one day
+    of the UTC date, so comparing the text with dates one day wider than the
+    window is a safe superset. Unlike the parsed time, this predicate reaches
+    the Parquet scan and lets row-group statistics skip data outside the
+    window. ``span=None`` bounds only the upper end. Returns ``True`` when
+    ``as_of`` cannot be read here.
+    """
+    end = _as_datetime(as_of)
+    if end is None:
+        return F.lit(True)
+    text = F.col(text_col)
+    cond = text < F.lit((end.date() + dt.timedelta(days=2)).isoformat())
+    if span is not None:
+        start = end - dt.timedelta(seconds=interval_seconds(span))
+        cond = cond & (text >= F.lit((start.date() - dt.timedelta(days=1)).isoformat()))
+    return cond
+
+
 def in_window(col: str | Column, as_of, span) -> Column:
     """``as_of - span < col <= as_of``; a NULL time is outside."""
     c = F.col(col) if isinstance(col, str) else col
@@ -71,7 +102,7 @@ def scope(
 
     The SKU match lower-cases both sides and does not trim. An unset filter keeps everything.
     """
-    cond = in_window(time_col, as_of, window)
+    cond = in_window(time_col, as_of, window) & text_time_prefilter("event_ts", as_of, window)
     if fc_id is not None:
         cond = cond & (F.col("fc_id") == F.lit(fc_id))
     if region is not None:
@@ -81,11 +112,23 @@ def scope(
     return events.where(cond)
 
 
-def pairs_as_of(events: DataFrame, as_of) -> DataFrame:
-    """Order/allocation pairs as the log stood at ``as_of``: later or untimed allocations are dropped first."""
+def pairs_as_of(events: DataFrame, as_of, window=None) -> DataFrame:
+    """Order/allocation pairs as the log stood at ``as_of``: later or untimed allocations are dropped first.
+
+    With ``window``, only orders created in the trailing window are paired, and
+    both sides carry a text prefilter on ``event_ts`` that reaches the scan.
+    """
     allocs = of_kind(events, ALLOCATED).where(
-        F.col("event_time").isNotNull() & (F.col("event_time") <= instant(as_of))
+        F.col("event_time").isNotNull()
+        & (F.col("event_time") <= instant(as_of))
+        & text_time_prefilter("event_ts", as_of)
     )
+    if window is not None:
+        events = events.where(
+            F.col("event_type").isin(ORDER_CREATED)
+            & in_window("event_time", as_of, window)
+            & text_time_prefilter("event_ts", as_of, window)
+        )
     return order_allocation_pairs(events, allocs)
 
 
@@ -199,7 +242,9 @@ def fc_kpi_board(
     kept = pairs.where(in_window("order_created_time", as_of, window))
     figures = _board_figures(kept, "order_fc_id").withColumnRenamed("order_fc_id", "fc_id")
     negatives = (
-        events.where(in_window("event_time", as_of, window) & is_negative())
+        events.where(
+            in_window("event_time", as_of, window) & text_time_prefilter("event_ts", as_of, window) & is_negative()
+        )
         .groupBy("fc_id")
         .agg(F.count(F.lit(1)).alias("negative_events"))
     )

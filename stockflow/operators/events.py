@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.functions import atp_from, is_mismatch, is_negative, parse_event_time, utc_date
-from stockflow.schema import EVENT_COLUMNS, NORMALIZED_EVENT_COLUMNS, SNAPSHOT_COLUMNS, STOCK_UPDATE
+from stockflow.schema import (
+    EVENT_COLUMNS,
+    EVENT_SCHEMA,
+    NORMALIZED_EVENT_COLUMNS,
+    SNAPSHOT_COLUMNS,
+    STOCK_UPDATE,
+)
 
 
 def normalize_events(events: DataFrame, ts_col: str = "event_ts") -> DataFrame:
@@ -74,8 +80,6 @@ def snapshots(events: DataFrame) -> DataFrame:
 
 def to_event_shape(rows: DataFrame) -> DataFrame:
     """Project rows onto the twelve event columns, typed NULLs for absent ones."""
-    from stockflow.schema import EVENT_SCHEMA
-
     cols = []
     for field in EVENT_SCHEMA.fields:
         if field.name in rows.columns:

@@ -24,8 +24,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockflow.functions import epoch_seconds, iso_utc_text
-from stockflow.operators.events import EVENTS_CTE, of_kind, to_event_shape
+from stockflow.functions import epoch_seconds, iso_utc_text, parse_event_time
+from stockflow.operators.events import EVENTS_CTE, event_time_sql, of_kind, to_event_shape
 from stockflow.schema import (
     ALLOCATED,
     BACKORDERED,
@@ -179,8 +179,6 @@ def snapshot_reconciliation(
     every movement at the same instant (an as-of lookup written as one scan),
     so each reads the level after the last movement at or before its time.
     """
-    from stockflow.functions import parse_event_time
-
     moves = _on_hand_movements(events).withColumn("_probe", F.lit(0))
     probes = snapshots.select(
         *_KEY,
@@ -482,8 +480,6 @@ def positions(events: DataFrame, as_of: Column) -> DataFrame:
 
 def snapshot_positions(snapshots: DataFrame, as_of: Column) -> DataFrame:
     """Latest counted position per key from the snapshot extract at or before ``as_of``."""
-    from stockflow.functions import parse_event_time
-
     latest = F.max(
         F.struct("snapshot_time", "allocated_qty", "available_qty", "atp_qty", "inventory_snapshot_id")
     )
@@ -616,8 +612,6 @@ SELECT sku_id, fc_id, event_time AS position_time, available_qty, allocated_qty,
 
 
 def _snapshot_sql(body: str) -> str:
-    from stockflow.operators.events import event_time_sql
-
     return body.replace("{t}", event_time_sql("event_ts"))
 
 

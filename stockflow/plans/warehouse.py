@@ -134,7 +134,7 @@ def dashboard_scope(
 
 
 def success_kpi(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF) -> DataFrame:
-    return d.success_kpi(d.pairs_as_of(event_log(spark, root), as_of), as_of)
+    return d.success_kpi(d.pairs_as_of(event_log(spark, root), as_of, d.DAY), as_of)
 
 
 def negative_inventory_kpi(spark: SparkSession, root: str) -> DataFrame:
@@ -142,26 +142,26 @@ def negative_inventory_kpi(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lag_kpi(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF) -> DataFrame:
-    return d.lag_kpi(d.pairs_as_of(event_log(spark, root), as_of), as_of)
+    return d.lag_kpi(d.pairs_as_of(event_log(spark, root), as_of, d.WINDOW), as_of)
 
 
 def success_trend(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF) -> DataFrame:
-    return d.success_trend(d.pairs_as_of(event_log(spark, root), as_of), as_of)
+    return d.success_trend(d.pairs_as_of(event_log(spark, root), as_of, d.DAY), as_of)
 
 
 def lag_distribution(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF) -> DataFrame:
-    return d.lag_distribution(d.pairs_as_of(event_log(spark, root), as_of), as_of)
+    return d.lag_distribution(d.pairs_as_of(event_log(spark, root), as_of, d.DAY), as_of)
 
 
 def fc_kpi_board(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF) -> DataFrame:
     events = event_log(spark, root)
     return d.fc_kpi_board(
-        events, d.pairs_as_of(events, as_of), load_table(spark, root, "fulfillment_centers"), as_of
+        events, d.pairs_as_of(events, as_of, d.DAY), load_table(spark, root, "fulfillment_centers"), as_of
     )
 
 
 def region_kpi_board(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF) -> DataFrame:
-    return d.region_kpi_board(d.pairs_as_of(event_log(spark, root), as_of), as_of)
+    return d.region_kpi_board(d.pairs_as_of(event_log(spark, root), as_of, d.DAY), as_of)
 
 
 def stock_out_detail(spark: SparkSession, root: str) -> DataFrame:

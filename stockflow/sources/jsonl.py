@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from stockflow.functions import iso_utc_text, parse_event_time
-from stockflow.operators.events import normalize_events
+from stockflow.operators.events import event_time_sql, normalize_events
 from stockflow.schema import EVENT_COLUMNS, EVENT_SCHEMA, NORMALIZED_EVENT_COLUMNS, QUANTITY_COLUMNS
 
 _BLANK = r"^\s*$"
@@ -147,10 +147,8 @@ def json_object_sql(text: str) -> str:
 
 def parsed_json_sql(source: str, text: str, keep: str) -> str:
     """SQL selecting ``keep`` plus the normalized event fields parsed from ``text`` of ``source``."""
-    from stockflow.operators.events import event_time_sql
-
     return f"""
-SELECT * , CAST(event_time AS DATE) AS event_date FROM (
+SELECT *, CAST(event_time AS DATE) AS event_date FROM (
   SELECT *, {event_time_sql('event_ts')} AS event_time FROM (
     SELECT {keep},
        {_json_fields_sql("coalesce(j, '{}')")}
@@ -164,9 +162,8 @@ PARSE_EVENT_LINES_SQL = parsed_json_sql(
     "source_file, line_no",
 )
 
-def _line_errors_sql() -> str:
-    from stockflow.operators.events import event_time_sql
 
+def _line_errors_sql() -> str:
     j = "coalesce(j, '{}')"
     wrong = " OR ".join(
         f"coalesce(json_type({j}, '$.{c}') NOT IN ('BIGINT', 'UBIGINT', 'NULL'), false)"
