@@ -169,12 +169,23 @@ def negative_inventory_kpi(events: DataFrame) -> DataFrame:
     )
 
 
-def lag_kpi(pairs: DataFrame, as_of, window=WINDOW, target_minutes=LAG_TARGET_MINUTES) -> DataFrame:
-    """Exact nearest-rank P95 lag of recent eligible orders, and whether it beats the target."""
+def lag_kpi(
+    pairs: DataFrame, as_of, window=WINDOW, target_minutes=LAG_TARGET_MINUTES, exact: bool = True
+) -> DataFrame:
+    """P95 lag of recent eligible orders, and whether it is strictly below the target.
+
+    ``exact=True`` gives the nearest-rank value; ``exact=False`` uses the
+    mergeable ``percentile_approx`` sketch instead.
+    """
     kept = lag_eligible(pairs.where(in_window("order_created_time", as_of, window)))
+    p95 = (
+        _nearest_rank_p95("allocation_lag_minutes")
+        if exact
+        else F.percentile_approx("allocation_lag_minutes", 0.95, 10000)
+    )
     return kept.agg(
         F.count(F.lit(1)).alias("lag_orders"),
-        _nearest_rank_p95("allocation_lag_minutes").alias("p95_lag_minutes"),
+        p95.alias("p95_lag_minutes"),
     ).withColumn("meets_target", F.col("p95_lag_minutes") < F.lit(float(target_minutes)))
 
 
@@ -283,6 +294,35 @@ def stock_out_detail(stock_outs_table: DataFrame, n: int = DETAIL_ROWS) -> DataF
     )
 
 
+# Detail tabs: the stored table behind each tab and the columns it shows.
+DETAIL_TABS = {
+    "stock-outs": ("stock_outs", ["sku_id", "fc_id", "stock_out_count", "last_stock_out_time"]),
+    "backorders": (
+        "backorders",
+        ["sku_id", "fc_id", "region", "backordered_qty", "orders_affected", "last_backorder_time"],
+    ),
+    "inventory-accuracy": (
+        "inventory_accuracy",
+        ["sku_id", "fc_id", "region", "negative_inventory_count", "mismatch_count"],
+    ),
+}
+
+
+def detail_table(metric_table: DataFrame, tab: str, n: int = DETAIL_ROWS) -> DataFrame:
+    """One detail tab: the first ``n`` rows of its metric table in the table's fixed order.
+
+    The stock-out tab shows SKU, FC, count and last time (see
+    :func:`stock_out_detail`); the backorder and accuracy tabs show their
+    tables' columns.
+    """
+    if tab not in DETAIL_TABS:
+        raise ValueError(f"unknown tab {tab!r}; expected one of {sorted(DETAIL_TABS)}")
+    if tab == "stock-outs":
+        return stock_out_detail(metric_table, n)
+    table, cols = DETAIL_TABS[tab]
+    return ranked(metric_table, sort_columns(table), n).select("rank_no", *cols)
+
+
 def top_stock_out_skus(events: DataFrame, n: int = TOP_SKUS) -> DataFrame:
     """The ``n`` SKUs with the most stock-out reports across all FCs."""
     per_sku = stock_out_rows(events).groupBy("sku_id").agg(F.count(F.lit(1)).alias("stock_out_count"))

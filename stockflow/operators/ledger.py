@@ -279,7 +279,8 @@ def _fold_positions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             out = {c: [] for c in _FOLD_OUTPUT}
     if key is not None:
         emit("FINAL", None, key, None, None, None)
-    yield pd.DataFrame(out, columns=_FOLD_OUTPUT)
+    if out["row_kind"]:
+        yield pd.DataFrame(out, columns=_FOLD_OUTPUT)
 
 
 _FOLD_OUTPUT = [

@@ -195,3 +195,22 @@ def test_chunked_scan_equals_row_by_row_replay(spark, chunk_seconds):
     got = lg.running_on_hand(normalize_events(events), opening, chunk_seconds=chunk_seconds).collect()
     got = sorted((tuple(r) for r in got), key=repr)
     assert got == _brute_force_levels(rows, {("S0", "FC-01"): 20, ("S1", "FC-01"): -3})
+
+
+def test_first_allocation_only_counts_each_order_once(metric_events):
+    rows = {
+        r.bucket_start: (r.orders_created, r.orders_allocated_within_10_min)
+        for r in m.allocation_success_5m(metric_events, first_allocation_only=True).collect()
+    }
+    assert rows == {T(2026, 1, 1, 10, 0): (2, 1), T(2026, 1, 1, 10, 5): (4, 2)}
+
+
+def test_detail_tabs_show_their_tables(metric_events):
+    from stockflow.operators import dashboard as d
+
+    tab = d.detail_table(m.backorders(metric_events, ordered=False), "backorders").collect()
+    assert [(r.rank_no, r.sku_id, r.backordered_qty) for r in tab] == [(1, "B", 4)]
+    accuracy = d.detail_table(m.inventory_accuracy(metric_events, ordered=False), "inventory-accuracy").collect()
+    assert [(r.rank_no, r.sku_id) for r in accuracy] == [(1, "B"), (2, "C")]
+    with pytest.raises(ValueError):
+        d.detail_table(m.backorders(metric_events), "no-such-tab")
