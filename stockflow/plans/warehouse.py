@@ -66,6 +66,10 @@ def allocation_lag(spark: SparkSession, root: str) -> DataFrame:
     return m.allocation_lag(event_log(spark, root))
 
 
+def allocation_lag_daily(spark: SparkSession, root: str) -> DataFrame:
+    return m.allocation_lag_daily(m.order_allocation_pairs(event_log(spark, root)))
+
+
 def fc_lag_p95_approx(spark: SparkSession, root: str) -> DataFrame:
     return m.fc_lag_percentiles(m.order_allocation_pairs(event_log(spark, root)))
 

@@ -22,6 +22,7 @@ CASES = [
     ("allocation_success_5m_first_only", m.ALLOCATION_SUCCESS_5M_FIRST_ONLY_SQL),
     ("allocation_lag", m.ALLOCATION_LAG_SQL),
     ("fc_lag_p95_approx", m.FC_LAG_P95_APPROX_SQL),
+    ("allocation_lag_daily", m.ALLOCATION_LAG_DAILY_SQL),
     ("stock_out_backorder_overlap", m.STOCK_OUT_BACKORDER_OVERLAP_SQL),
 ]
 
