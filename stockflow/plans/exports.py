@@ -42,6 +42,7 @@ def snapshot_load_validation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _stored_lookup(spark: SparkSession, root: str, table: str, public_name: str, limit: int) -> DataFrame:
+    """Write one metric table under a fresh folder and serve a lookup from the stored copy."""
     metrics_root = new_work_dir(spark, "metric-tables")
     events = event_log(spark, root)
     frames = {
@@ -56,22 +57,27 @@ def _stored_lookup(spark: SparkSession, root: str, table: str, public_name: str,
 
 
 def top_stock_outs(spark: SparkSession, root: str, limit: int = 50) -> DataFrame:
+    """Store the metric table, then look up its first ``limit`` rows by the public name ``stock-outs``."""
     return _stored_lookup(spark, root, "stock_outs", "stock-outs", limit)
 
 
 def top_backorders(spark: SparkSession, root: str, limit: int = 50) -> DataFrame:
+    """Store the metric table, then look up its first ``limit`` rows by the public name ``backorders``."""
     return _stored_lookup(spark, root, "backorders", "backorders", limit)
 
 
 def top_inventory_accuracy(spark: SparkSession, root: str, limit: int = 50) -> DataFrame:
+    """Store the metric table, then look up its first ``limit`` rows by the public name ``inventory-accuracy``."""
     return _stored_lookup(spark, root, "inventory_accuracy", "inventory-accuracy", limit)
 
 
 def top_allocation_success(spark: SparkSession, root: str, limit: int = 50) -> DataFrame:
+    """Store the metric table, then look up its first ``limit`` rows by the public name ``allocation-success``."""
     return _stored_lookup(spark, root, "allocation_success_5m", "allocation-success", limit)
 
 
 def top_allocation_lag(spark: SparkSession, root: str, limit: int = 50) -> DataFrame:
+    """Store the metric table, then look up its first ``limit`` rows by the public name ``allocation-lag``."""
     return _stored_lookup(spark, root, "allocation_lag", "allocation-lag", limit)
 
 
