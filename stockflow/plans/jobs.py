@@ -3,14 +3,15 @@
 The parsed events are written once to a staging table and every metric reads
 that columnar copy, so the (expensive) JSON parsing runs once per run rather
 than once per table, and a lost executor cannot take the parsed rows with it.
-The order/allocation pairs feed two tables and are staged the same way.
+The order/allocation pairs feed two tables and are staged the same way; the
+three per-location tables come from one staged grouped aggregate.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockflow.operators.metrics import order_allocation_pairs
+from stockflow.operators.metrics import location_metrics, order_allocation_pairs
 from stockflow.sources.jsonl import read_jsonl
 from stockflow.sources.metric_tables import METRIC_TABLES, metric_frames, write_metric_table
 from stockflow.streaming.archive import read_archive
@@ -25,10 +26,12 @@ def write_metric_tables(spark: SparkSession, events: DataFrame, output_root: str
     root = output_root.rstrip("/")
     events_path = f"{root}/_staging/events"
     pairs_path = f"{root}/_staging/order_allocation_pairs"
+    figures_path = f"{root}/_staging/location_metrics"
     events.write.mode("overwrite").parquet(events_path)
     staged = spark.read.parquet(events_path)
     order_allocation_pairs(staged).write.mode("overwrite").parquet(pairs_path)
-    frames = metric_frames(staged, spark.read.parquet(pairs_path))
+    location_metrics(staged).write.mode("overwrite").parquet(figures_path)
+    frames = metric_frames(staged, spark.read.parquet(pairs_path), spark.read.parquet(figures_path))
     counts = []
     for name in METRIC_TABLES:
         path = write_metric_table(frames[name], root, name)

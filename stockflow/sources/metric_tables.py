@@ -24,14 +24,20 @@ METRIC_TABLES = (
 )
 
 
-def metric_frames(events: DataFrame, pairs: DataFrame | None = None) -> dict[str, DataFrame]:
-    """The five metric tables over normalized ``events``; ``pairs`` may be precomputed."""
+def metric_frames(
+    events: DataFrame, pairs: DataFrame | None = None, location_figures: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """The five metric tables over normalized ``events``.
+
+    ``pairs`` (order/allocation pairs) and ``location_figures`` (from
+    ``metrics.location_metrics``) may be passed precomputed, for example staged.
+    """
     if pairs is None:
         pairs = m.order_allocation_pairs(events)
+    if location_figures is None:
+        location_figures = m.location_metrics(events)
     return {
-        "stock_outs": m.stock_outs(events, ordered=False),
-        "backorders": m.backorders(events, ordered=False),
-        "inventory_accuracy": m.inventory_accuracy(events, ordered=False),
+        **m.split_location_metrics(location_figures),
         "allocation_success_5m": m.allocation_success(pairs, m.SUCCESS_BUCKET_MINUTES),
         "allocation_lag": m.allocation_lag_from_pairs(pairs, ordered=False),
     }

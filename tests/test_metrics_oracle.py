@@ -35,3 +35,13 @@ def test_matches_reference_sql(spark, sf01, name, sql):
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_odd_rows_match_reference_sql(spark, odd_dir, name, sql):
     assert_same(getattr(w, name)(spark, odd_dir), odd_dir, sql)
+
+
+def test_one_pass_location_metrics_equal_the_separate_tables(spark, sf01):
+    from tests.compare import spark_rows
+
+    events = w.event_log(spark, sf01)
+    split = m.split_location_metrics(m.location_metrics(events))
+    assert spark_rows(split["stock_outs"]) == spark_rows(m.stock_outs(events, ordered=False))
+    assert spark_rows(split["backorders"]) == spark_rows(m.backorders(events, ordered=False))
+    assert spark_rows(split["inventory_accuracy"]) == spark_rows(m.inventory_accuracy(events, ordered=False))
