@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stockflow.operators.events import normalize_events
 from stockflow.operators.ranking import MissingMetricTableError, UnknownMetricError, check_limit
-from stockflow.schema import EVENT_COLUMNS, EVENT_SCHEMA
+from stockflow.schema import EVENT_COLUMNS
 from stockflow.sources import jsonl, messages, snapshots
 from stockflow.sources.metric_tables import lookup, read_metric
 
