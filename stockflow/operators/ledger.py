@@ -36,7 +36,7 @@ from stockflow.schema import (
     POSITION_KEY,
     STOCK_UPDATE,
 )
-from stockflow.session import materialize
+from stockflow.session import default_parallelism, materialize
 
 # Length of one scan chunk, in seconds of event time.
 CHUNK_SECONDS = 3600
@@ -351,7 +351,7 @@ def replay_ledger(events: DataFrame, opening_positions: DataFrame) -> DataFrame:
     # An explicit partition count: adaptive execution would otherwise merge
     # small shuffle partitions and run the Python fold on fewer cores.
     spark = events.sparkSession
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), default_parallelism(spark))
     ordered = rows.repartition(parts, *_KEY).sortWithinPartitions(
         *_KEY,
         F.col("_kind") != _OPEN,

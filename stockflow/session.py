@@ -34,9 +34,25 @@ def build_session(app_name: str = "stockflow", master: str | None = None, **conf
     return builder.getOrCreate()
 
 
+def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
+    try:
+        root = spark.sparkContext.getCheckpointDir()
+    except Exception:  # sessions without a SparkContext (Spark Connect) only have the setting
+        root = None
+    return root or spark.conf.get("spark.checkpoint.dir", None)
+
+
+def default_parallelism(spark: SparkSession) -> int:
+    """Cores the session can use at once (shuffle partitions where that is not known)."""
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``; raises when it is unset."""
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    root = _configured_checkpoint_dir(spark)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; jobs that write tables need a shared folder"
@@ -50,7 +66,7 @@ def materialize(df):
     Used where one intermediate result feeds two branches of a plan. Without a
     configured checkpoint folder the plan is returned unchanged (computed per use).
     """
-    if df.sparkSession.sparkContext.getCheckpointDir():
+    if _configured_checkpoint_dir(df.sparkSession):
         return df.checkpoint(eager=True)
     return df
 
@@ -72,8 +88,12 @@ def spread(df, min_partitions: int | None = None):
     on those few. Large inputs already split into more tasks than cores, so
     there this is a no-op. Filters and column pruning still reach the scan.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    target = min_partitions or default_parallelism(df.sparkSession)
+    try:
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # no RDD view of the plan (Spark Connect): leave the scan as it is
+        return df
+    if partitions < target:
         return df.repartition(target)
     return df
 
