@@ -13,7 +13,9 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC for any session-zone function, adaptive
 # execution to size shuffles at run time and to split skewed join partitions.
+# The web UI stays off unless a caller turns it on.
 RECOMMENDED_CONF = {
+    "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -106,6 +106,7 @@ def test_message_key_mismatch_lists_wrong_and_missing_keys(spark):
 
 
 def test_snapshot_csv_keeps_empty_text_and_nulls_apart(spark):
+    # Made-up snapshot rows with an empty time, padded text and NULLs.
     rows = [("SNAP-1", "", "S", "FC-01", " padded ", 1, None, 0), ("SNAP-2", None, "S", "FC-01", None, None, 2, 0)]
     df = spark.createDataFrame(rows, snapshots.SNAPSHOT_SCHEMA)
     path = tempfile.mkdtemp(prefix="snapshots-") + "/csv"
@@ -116,6 +117,7 @@ def test_snapshot_csv_keeps_empty_text_and_nulls_apart(spark):
 
 
 def test_snapshot_validation_reports_the_first_problem(spark):
+    # Made-up snapshot rows, one per problem.
     rows = [
         ("S1", "2026-03-04T10:00:00Z", "S", "F", "R", 10, 2, 8),
         ("S2", "yesterday", "S", "F", "R", None, 2, 8),
