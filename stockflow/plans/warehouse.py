@@ -16,6 +16,7 @@ from stockflow.operators import ledger
 from stockflow.operators import metrics as m
 from stockflow.operators import orders as orders_ops
 from stockflow.operators import quality as q
+from stockflow.operators import spells
 from stockflow.session import load_table
 from stockflow.sources import jsonl
 from stockflow.sources import messages as msg
@@ -288,3 +289,8 @@ def snapshot_reconciliation(spark: SparkSession, root: str) -> DataFrame:
         event_log(spark, root),
         load_table(spark, root, "opening_positions"),
     )
+
+
+def stock_out_spells(spark: SparkSession, root: str) -> DataFrame:
+    """Each period a SKU stays empty at an FC: from its first zero count to the next restock."""
+    return spells.stock_out_spells(event_log(spark, root))

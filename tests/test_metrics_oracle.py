@@ -45,3 +45,12 @@ def test_one_pass_location_metrics_equal_the_separate_tables(spark, sf01):
     assert spark_rows(split["stock_outs"]) == spark_rows(m.stock_outs(events, ordered=False))
     assert spark_rows(split["backorders"]) == spark_rows(m.backorders(events, ordered=False))
     assert spark_rows(split["inventory_accuracy"]) == spark_rows(m.inventory_accuracy(events, ordered=False))
+
+
+@pytest.mark.parametrize("root_fixture", ["sf01", "odd_dir"])
+@pytest.mark.parametrize("chunk_seconds", [600, 3600, 10**9])
+def test_stock_out_spells_match_reference_sql(spark, request, root_fixture, chunk_seconds):
+    from stockflow.operators import spells
+
+    root = request.getfixturevalue(root_fixture)
+    assert_same(spells.stock_out_spells(w.event_log(spark, root), chunk_seconds), root, spells.STOCK_OUT_SPELLS_SQL)
