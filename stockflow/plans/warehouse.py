@@ -294,3 +294,8 @@ def snapshot_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 def stock_out_spells(spark: SparkSession, root: str) -> DataFrame:
     """Each period a SKU stays empty at an FC: from its first zero count to the next restock."""
     return spells.stock_out_spells(event_log(spark, root))
+
+
+def fc_backlog_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines opened, cleared and still open at the end of each UTC day, per order FC."""
+    return orders_ops.fc_backlog_daily(event_log(spark, root))

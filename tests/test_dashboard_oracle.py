@@ -37,3 +37,9 @@ def test_matches_reference_sql(spark, sf01, name, sql):
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_odd_rows_match_reference_sql(spark, odd_dir, name, sql):
     assert_same(getattr(w, name)(spark, odd_dir), odd_dir, sql)
+
+
+@pytest.mark.parametrize("root_fixture", ["sf01", "odd_dir"])
+def test_fc_backlog_daily_matches_reference_sql(spark, request, root_fixture):
+    root = request.getfixturevalue(root_fixture)
+    assert_same(w.fc_backlog_daily(spark, root), root, o.FC_BACKLOG_DAILY_SQL)
