@@ -26,6 +26,30 @@ RECOMMENDED_CONF = {
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+def sizing_conf(
+    input_bytes: int,
+    total_cores: int,
+    scan_split_bytes: int = 512 * 1024**2,
+    shuffle_partition_bytes: int = 256 * 1024**2,
+) -> dict[str, str]:
+    """Partition settings for an input of ``input_bytes`` on ``total_cores`` executor cores.
+
+    Scans split files into ``scan_split_bytes`` pieces. Shuffles start with
+    enough partitions for the whole input to pass at ``shuffle_partition_bytes``
+    each (at least three per core), and adaptive execution merges them down
+    to the advisory size when aggregation has shrunk the data, so a partition
+    fits in executor memory whether a stage moves all rows or few.
+    """
+    initial = max(3 * total_cores, -(-input_bytes // shuffle_partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(scan_split_bytes),
+        "spark.sql.shuffle.partitions": str(initial),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(initial),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(shuffle_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * shuffle_partition_bytes),
+    }
+
+
 def build_session(app_name: str = "stockflow", master: str | None = None, **conf: str) -> SparkSession:
     """Create or reuse a session with :data:`RECOMMENDED_CONF` plus ``conf``."""
     builder = SparkSession.builder.appName(app_name)

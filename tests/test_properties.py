@@ -82,3 +82,12 @@ def test_spread_only_fans_out_under_split_inputs(spark):
     wide = spark.range(1000).repartition(cores * 2)
     assert spread(wide).rdd.getNumPartitions() == cores * 2
     assert sorted(r.id for r in spread(narrow).collect()) == list(range(1000))
+
+
+def test_sizing_conf_scales_with_input_and_cores():
+    from stockflow.session import sizing_conf
+
+    big = sizing_conf(100 * 1024**4, 8000)
+    assert big["spark.sql.shuffle.partitions"] == str(100 * 1024**4 // (256 * 1024**2))
+    small = sizing_conf(10 * 1024**2, 8)
+    assert small["spark.sql.shuffle.partitions"] == "24"
