@@ -144,3 +144,21 @@ def test_lookup_errors_are_distinct(spark):
         read_metric(spark, root, "stock-outs")
     with pytest.raises(ValueError):
         lookup(spark, root, "stock-outs", 0)
+
+
+def test_null_or_garbled_message_values_decode_to_all_null_rows(spark):
+    # Made-up topic messages: one good, one NULL value, one garbled frame, one listed twice.
+    rows = [
+        (0, 1, None, b'{"event_type": "STOCK_UPDATE", "event_ts": "2026-03-04T10:00:00Z", "available_qty": 0}'),
+        (0, 2, None, None),
+        (1, 7, b"o1", b"\x00\x01garbled frame"),
+        (1, 8, b"o2", b'{"event_type": "ORDER_CREATED", "order_id": "o2", "qty": 2}'),
+        (1, 8, b"o2", b'{"event_type": "ORDER_CREATED", "order_id": "o2", "qty": 2}'),
+    ]
+    msgs = spark.createDataFrame(rows, "kafka_partition int, kafka_offset long, message_key binary, message_value binary")
+    got = {(r.kafka_partition, r.kafka_offset): r for r in messages.decode_event_messages(msgs).collect()}
+    assert sorted(got) == [(0, 1), (0, 2), (1, 7), (1, 8)]
+    assert got[(0, 1)].event_time == dt.datetime(2026, 3, 4, 10, 0)
+    for empty in [(0, 2), (1, 7)]:
+        assert all(got[empty][c] is None for c in EVENT_COLUMNS)
+    assert (got[(1, 8)].order_id, got[(1, 8)].qty) == ("o2", 2)
