@@ -18,9 +18,11 @@ Two rules drive it:
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,6 +40,10 @@ from stockflow.schema import (
 )
 from stockflow.session import default_parallelism, materialize
 
+# The allocation fold runs in Python workers, which may not have this package
+# installed; ship this module's code with the task instead of importing it there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Length of one scan chunk, in seconds of event time.
 CHUNK_SECONDS = 3600
 
