@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.functions import atp_from, is_mismatch, is_negative, parse_event_time, utc_date
+from stockflow.functions import atp_from, is_mismatch, is_negative, iso_utc_text, parse_event_time, utc_date
 from stockflow.schema import (
     EVENT_COLUMNS,
     EVENT_SCHEMA,
@@ -78,8 +78,16 @@ def snapshots(events: DataFrame) -> DataFrame:
     ).select(*SNAPSHOT_COLUMNS)
 
 
-def to_event_shape(rows: DataFrame) -> DataFrame:
-    """Project rows onto the twelve event columns, typed NULLs for absent ones."""
+def to_event_shape(rows: DataFrame, kind: str | None = None, time_col: str | None = None) -> DataFrame:
+    """Project rows onto the twelve event columns, typed NULLs for absent ones.
+
+    ``kind`` sets ``event_type`` for every row; ``time_col`` names a timestamp
+    column written into ``event_ts`` as ISO-8601 UTC text.
+    """
+    if kind is not None:
+        rows = rows.withColumn("event_type", F.lit(kind))
+    if time_col is not None:
+        rows = rows.withColumn("event_ts", iso_utc_text(time_col))
     cols = []
     for field in EVENT_SCHEMA.fields:
         if field.name in rows.columns:

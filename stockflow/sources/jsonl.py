@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType, TimestampType
 
 from stockflow.functions import iso_utc_text, parse_event_time
 from stockflow.operators.events import event_time_sql, normalize_events
@@ -103,16 +103,29 @@ def event_line_errors(lines: DataFrame) -> DataFrame:
 
 def export_columns(events: DataFrame) -> DataFrame:
     """The twelve event fields plus ISO-8601 UTC ``event_time`` text and ``yyyy-MM-dd`` ``event_date``."""
-    return events.select(
-        *EVENT_COLUMNS,
-        iso_utc_text("event_time").alias("event_time"),
-        F.date_format("event_date", "yyyy-MM-dd").alias("event_date"),
-    )
+    return iso_text_columns(events.select(*EVENT_COLUMNS, "event_time", "event_date"))
+
+
+def iso_text_columns(df: DataFrame) -> DataFrame:
+    """Timestamps as ISO-8601 UTC text (fraction only when present) and dates as ``yyyy-MM-dd``."""
+    cols = []
+    for field in df.schema.fields:
+        if isinstance(field.dataType, TimestampType):
+            cols.append(iso_utc_text(field.name).alias(field.name))
+        elif isinstance(field.dataType, DateType):
+            cols.append(F.date_format(field.name, "yyyy-MM-dd").alias(field.name))
+        else:
+            cols.append(F.col(field.name))
+    return df.select(*cols)
 
 
 def write_jsonl(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write rows as JSON Lines with every key present; NULL is written as JSON null."""
-    df.write.mode(mode).option("ignoreNullFields", "false").json(path)
+    """Write rows (events or metric rows) as JSON Lines.
+
+    Every key is present and NULL is written as JSON null; timestamps become
+    ISO-8601 UTC text, whatever the session time zone.
+    """
+    iso_text_columns(df).write.mode(mode).option("ignoreNullFields", "false").json(path)
 
 
 def to_json_lines(df: DataFrame) -> DataFrame:

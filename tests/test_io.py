@@ -162,3 +162,24 @@ def test_null_or_garbled_message_values_decode_to_all_null_rows(spark):
     for empty in [(0, 2), (1, 7)]:
         assert all(got[empty][c] is None for c in EVENT_COLUMNS)
     assert (got[(1, 8)].order_id, got[(1, 8)].qty) == ("o2", 2)
+
+
+def test_metric_rows_export_with_iso_utc_times(spark):
+    from stockflow.operators.events import to_event_shape
+
+    # Made-up metric rows.
+    rows = spark.createDataFrame(
+        [("S", dt.datetime(2026, 3, 4, 8, 15, 0, 250000), dt.date(2026, 3, 4), None)],
+        "sku_id string, last_time timestamp, day date, note string",
+    )
+    path = tempfile.mkdtemp(prefix="metric-jsonl-") + "/out"
+    jsonl.write_jsonl(rows, path)
+    line = json.loads(spark.read.text(path).first().value)
+    assert line == {"sku_id": "S", "last_time": "2026-03-04T08:15:00.25Z", "day": "2026-03-04", "note": None}
+    shaped = to_event_shape(rows, kind="STOCK_UPDATE", time_col="last_time").first()
+    assert (shaped.event_type, shaped.event_ts, shaped.sku_id, shaped.qty) == (
+        "STOCK_UPDATE",
+        "2026-03-04T08:15:00.25Z",
+        "S",
+        None,
+    )
