@@ -38,7 +38,7 @@ from stockflow.schema import (
     POSITION_KEY,
     STOCK_UPDATE,
 )
-from stockflow.session import default_parallelism, materialize
+from stockflow.session import materialize
 
 # The allocation fold runs in Python workers, which may not have this package
 # installed; ship this module's code with the task instead of importing it there.
@@ -354,11 +354,9 @@ def replay_ledger(events: DataFrame, opening_positions: DataFrame) -> DataFrame:
         F.col("available_qty").isNull().alias("_level_null"),
         "_open_alloc",
     )
-    # An explicit partition count: adaptive execution would otherwise merge
-    # small shuffle partitions and run the Python fold on fewer cores.
-    spark = events.sparkSession
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), default_parallelism(spark))
-    ordered = rows.repartition(parts, *_KEY).sortWithinPartitions(
+    # Hash-partition by key and let adaptive execution size the partitions; it
+    # never merges below the cluster's parallelism, so the fold keeps every core.
+    ordered = rows.repartition(*_KEY).sortWithinPartitions(
         *_KEY,
         F.col("_kind") != _OPEN,
         F.col("_micros").asc_nulls_first(),
