@@ -14,9 +14,13 @@ from stockflow.functions.numbers import (
 from stockflow.functions.time import (
     bucket_bounds,
     epoch_seconds,
+    in_window,
+    instant,
+    interval_seconds,
     iso_utc_text,
     lag_minutes,
     parse_event_time,
+    text_time_prefilter,
     utc_date,
 )
 
@@ -26,10 +30,14 @@ __all__ = [
     "epoch_seconds",
     "half_up_mean_minutes",
     "half_up_rate",
+    "in_window",
+    "instant",
+    "interval_seconds",
     "is_mismatch",
     "is_negative",
     "iso_utc_text",
     "lag_minutes",
     "parse_event_time",
+    "text_time_prefilter",
     "utc_date",
 ]

@@ -7,13 +7,10 @@ underlying lags; nothing averages group-level rates or percentiles.
 
 from __future__ import annotations
 
-import datetime as dt
-import re
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.functions import bucket_bounds, half_up_rate, is_negative, parse_event_time
+from stockflow.functions import bucket_bounds, half_up_rate, in_window, instant, is_negative, text_time_prefilter
 from stockflow.operators.events import EVENTS_CTE, of_kind, stock_out_rows
 from stockflow.operators.metrics import lag_eligible, order_allocation_pairs
 from stockflow.operators.ranking import ranked, sort_columns
@@ -26,69 +23,6 @@ LAG_TARGET_MINUTES = 10
 TOP_SKUS = 20
 DETAIL_ROWS = 50
 
-_UNITS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
-
-
-def interval_seconds(span) -> int:
-    """Seconds in ``span``: a ``timedelta``, a number of seconds, or text like ``"15 minutes"``."""
-    if isinstance(span, dt.timedelta):
-        return int(span.total_seconds())
-    if isinstance(span, (int, float)):
-        return int(span)
-    m = re.fullmatch(r"\s*(\d+)\s*(second|minute|hour|day)s?\s*", str(span))
-    if not m:
-        raise ValueError(f"cannot read a time span from {span!r}")
-    return int(m.group(1)) * _UNITS[m.group(2)]
-
-
-def instant(as_of) -> Column:
-    """A timestamp literal from ISO-8601 text or a ``datetime`` (naive means UTC)."""
-    if isinstance(as_of, dt.datetime):
-        if as_of.tzinfo is None:
-            as_of = as_of.replace(tzinfo=dt.timezone.utc)
-        return F.lit(as_of)
-    return parse_event_time(F.lit(str(as_of)))
-
-
-def _as_datetime(as_of) -> dt.datetime | None:
-    if isinstance(as_of, dt.datetime):
-        return as_of if as_of.tzinfo is None else as_of.astimezone(dt.timezone.utc).replace(tzinfo=None)
-    try:
-        parsed = dt.datetime.fromisoformat(str(as_of).replace("Z", "+00:00"))
-    except ValueError:
-        return None
-    return parsed if parsed.tzinfo is None else parsed.astimezone(dt.timezone.utc).replace(tzinfo=None)
-
-
-def text_time_prefilter(text_col: str, as_of, span=None) -> Column:
-    """A filter on raw ``event_ts`` text that keeps every row whose parsed time can lie in the window.
-
-    Accepted timestamps start with their local date, which is within one day
-    of the UTC date, so comparing the text with dates one day wider than the
-    window is a safe superset. Unlike the parsed time, this predicate reaches
-    the Parquet scan and lets row-group statistics skip data outside the
-    window. ``span=None`` bounds only the upper end. Returns ``True`` when
-    ``as_of`` cannot be read here.
-    """
-    end = _as_datetime(as_of)
-    if end is None:
-        return F.lit(True)
-    text = F.col(text_col)
-    cond = text < F.lit((end.date() + dt.timedelta(days=2)).isoformat())
-    if span is not None:
-        start = end - dt.timedelta(seconds=interval_seconds(span))
-        cond = cond & (text >= F.lit((start.date() - dt.timedelta(days=1)).isoformat()))
-    return cond
-
-
-def in_window(col: str | Column, as_of, span) -> Column:
-    """``as_of - span < col <= as_of``; a NULL time is outside."""
-    c = F.col(col) if isinstance(col, str) else col
-    end = instant(as_of)
-    start = end - F.expr(f"INTERVAL {interval_seconds(span)} SECONDS")
-    return (c > start) & (c <= end)
-
-
 def scope(
     events: DataFrame,
     as_of,

@@ -26,7 +26,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockflow.functions import epoch_seconds, iso_utc_text, parse_event_time
+from stockflow.functions import epoch_seconds, instant, iso_utc_text, parse_event_time, text_time_prefilter
 from stockflow.operators.events import EVENTS_CTE, event_time_sql, of_kind, to_event_shape
 from stockflow.schema import (
     ALLOCATED,
@@ -457,19 +457,21 @@ def allocation_decision_audit(events: DataFrame, decisions: DataFrame) -> DataFr
 # ---------------------------------------------------------------------------
 
 
-def positions(events: DataFrame, as_of: Column) -> DataFrame:
-    """Latest (available, allocated, ATP) per key at or before ``as_of``.
+def positions(events: DataFrame, as_of) -> DataFrame:
+    """Latest (available, allocated, ATP) per key at or before ``as_of`` (ISO text or datetime).
 
     ``max`` over a struct picks the latest row and breaks ties by the greater
     allocated, then available, then ATP quantity, NULL lowest; it aggregates
-    map-side, so a hot key costs one partial row per task.
+    map-side, so a hot key costs one partial row per task. A text bound on
+    ``event_ts`` reaches the scan and skips data after ``as_of``.
     """
     latest = F.max(F.struct("event_time", "allocated_qty", "available_qty", "atp_qty"))
     return (
         events.where(
             F.col("event_type").isin(*EVENT_KINDS)
             & F.col("event_time").isNotNull()
-            & (F.col("event_time") <= as_of)
+            & (F.col("event_time") <= instant(as_of))
+            & text_time_prefilter("event_ts", as_of)
         )
         .groupBy(*_KEY)
         .agg(latest.alias("_p"))
@@ -483,14 +485,18 @@ def positions(events: DataFrame, as_of: Column) -> DataFrame:
     )
 
 
-def snapshot_positions(snapshots: DataFrame, as_of: Column) -> DataFrame:
+def snapshot_positions(snapshots: DataFrame, as_of) -> DataFrame:
     """Latest counted position per key from the snapshot extract at or before ``as_of``."""
     latest = F.max(
         F.struct("snapshot_time", "allocated_qty", "available_qty", "atp_qty", "inventory_snapshot_id")
     )
     return (
         snapshots.withColumn("snapshot_time", parse_event_time("event_ts"))
-        .where(F.col("snapshot_time").isNotNull() & (F.col("snapshot_time") <= as_of))
+        .where(
+            F.col("snapshot_time").isNotNull()
+            & (F.col("snapshot_time") <= instant(as_of))
+            & text_time_prefilter("event_ts", as_of)
+        )
         .groupBy(*_KEY)
         .agg(latest.alias("_p"))
         .select(

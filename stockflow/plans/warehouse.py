@@ -274,12 +274,12 @@ def allocation_decision_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def positions(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF) -> DataFrame:
     """Latest on-hand, reserved and ATP per SKU and FC at ``as_of``."""
-    return ledger.positions(event_log(spark, root), d.instant(as_of))
+    return ledger.positions(event_log(spark, root), as_of)
 
 
 def snapshot_positions(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF) -> DataFrame:
     """Latest counted position per SKU and FC from the snapshot extract at ``as_of``."""
-    return ledger.snapshot_positions(load_table(spark, root, "inventory_snapshots"), d.instant(as_of))
+    return ledger.snapshot_positions(load_table(spark, root, "inventory_snapshots"), as_of)
 
 
 def snapshot_reconciliation(spark: SparkSession, root: str) -> DataFrame:
