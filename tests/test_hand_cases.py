@@ -214,3 +214,85 @@ def test_detail_tabs_show_their_tables(metric_events):
     assert [(r.rank_no, r.sku_id) for r in accuracy] == [(1, "B"), (2, "C")]
     with pytest.raises(ValueError):
         d.detail_table(m.backorders(metric_events), "no-such-tab")
+
+
+def _brute_force_ledger(moves, opening):
+    """Decisions and final positions, replaying each key's movements one at a time."""
+    by_key = {}
+    for m_ in moves:
+        by_key.setdefault((m_["sku"], m_["fc"]), []).append(m_)
+    for key in opening:
+        by_key.setdefault(key, [])
+
+    def nulls_first(v):
+        return (v is not None, v if v is not None else 0)
+
+    decisions, finals = [], []
+    for key, items in by_key.items():
+        avail, alloc = opening.get(key, (0, 0))
+        n_alloc = n_back = 0
+        items.sort(key=lambda r: (r["t"], r["kind"], nulls_first(r["order"]), nulls_first(r["qty"]), nulls_first(r["avail"])))
+        for r in items:
+            if r["kind"] == "ORDER_CREATED":
+                if r["qty"] is not None and r["qty"] <= max(avail - alloc, 0):
+                    alloc += r["qty"]
+                    n_alloc += 1
+                    decision = "ALLOCATED"
+                else:
+                    n_back += 1
+                    decision = "BACKORDERED"
+                decisions.append((r["order"], key[0], key[1], r["qty"], decision, avail, alloc, max(avail - alloc, 0)))
+            elif r["kind"] == "INVENTORY_ADJUSTMENT":
+                avail += r["qty"] or 0
+            elif r["avail"] is not None:
+                avail = r["avail"]
+        finals.append((key[0], key[1], avail, alloc, max(avail - alloc, 0), n_alloc, n_back))
+    return sorted(decisions, key=repr), sorted(finals, key=repr)
+
+
+def test_allocation_fold_equals_row_by_row_replay(spark):
+    import random
+
+    rng = random.Random(3)
+    base = T(2026, 3, 2)
+    moves = []
+    for i in range(1500):
+        kind = rng.choice(["ORDER_CREATED"] * 5 + ["INVENTORY_ADJUSTMENT", "STOCK_UPDATE"])
+        row = {
+            "sku": f"S{rng.randrange(4)}",
+            "fc": rng.choice(["FC-01", "FC-02"]),
+            "t": base + dt.timedelta(minutes=rng.randrange(600)),
+            "kind": kind,
+            "order": f"o{rng.randrange(800)}" if kind == "ORDER_CREATED" and rng.random() > 0.05 else None,
+            "qty": rng.choice([None, 0, 1, 2, 3, 5, 8]) if kind == "ORDER_CREATED" else rng.choice([None, -6, -1, 4, 9]),
+            "avail": rng.choice([None, 0, 3, 12, 30]) if kind == "STOCK_UPDATE" else 7,
+        }
+        if kind == "STOCK_UPDATE":
+            row["qty"] = None
+        moves.append(row)
+        if rng.random() < 0.05:
+            moves.append(dict(row))  # an exact repeat
+    opening = {("S0", "FC-01"): (10, 2), ("S1", "FC-02"): (0, 0), ("S9", "FC-01"): (5, 1)}
+    events = spark.createDataFrame(
+        [
+            (r["kind"], r["t"].strftime("%Y-%m-%dT%H:%M:%SZ"), r["sku"], r["fc"], "R", r["order"], r["qty"], r["avail"], 0, 0, None, None)
+            for r in moves
+        ],
+        EVENT_SCHEMA,
+    )
+    opening_df = spark.createDataFrame(
+        [(k[0], k[1], v[0], v[1], base) for k, v in opening.items()],
+        "sku_id string, fc_id string, available_qty int, allocated_qty int, as_of timestamp",
+    )
+    ev = normalize_events(events)
+    got_decisions = sorted(
+        (
+            (r.order_id, r.sku_id, r.fc_id, r.qty, r.decision, r.available_after, r.allocated_after, r.atp_after)
+            for r in lg.allocate_orders(ev, opening_df).collect()
+        ),
+        key=repr,
+    )
+    got_finals = sorted((tuple(r) for r in lg.ledger_final_positions(ev, opening_df).collect()), key=repr)
+    want_decisions, want_finals = _brute_force_ledger(moves, opening)
+    assert got_decisions == want_decisions
+    assert got_finals == want_finals
