@@ -53,9 +53,7 @@ def pairs_as_of(events: DataFrame, as_of, window=None) -> DataFrame:
     both sides carry a text prefilter on ``event_ts`` that reaches the scan.
     """
     allocs = of_kind(events, ALLOCATED).where(
-        F.col("event_time").isNotNull()
-        & (F.col("event_time") <= instant(as_of))
-        & text_time_prefilter("event_ts", as_of)
+        (F.col("event_time") <= instant(as_of)) & text_time_prefilter("event_ts", as_of)
     )
     if window is not None:
         events = events.where(

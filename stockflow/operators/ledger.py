@@ -460,6 +460,8 @@ def allocation_decision_audit(events: DataFrame, decisions: DataFrame) -> DataFr
 def positions(events: DataFrame, as_of) -> DataFrame:
     """Latest (available, allocated, ATP) per key at or before ``as_of`` (ISO text or datetime).
 
+    A comparison with a NULL time is never true, so untimed rows drop out
+    without a separate NULL test (which would parse the text a second time).
     ``max`` over a struct picks the latest row and breaks ties by the greater
     allocated, then available, then ATP quantity, NULL lowest; it aggregates
     map-side, so a hot key costs one partial row per task. A text bound on
@@ -469,7 +471,6 @@ def positions(events: DataFrame, as_of) -> DataFrame:
     return (
         events.where(
             F.col("event_type").isin(*EVENT_KINDS)
-            & F.col("event_time").isNotNull()
             & (F.col("event_time") <= instant(as_of))
             & text_time_prefilter("event_ts", as_of)
         )
@@ -492,11 +493,7 @@ def snapshot_positions(snapshots: DataFrame, as_of) -> DataFrame:
     )
     return (
         snapshots.withColumn("snapshot_time", parse_event_time("event_ts"))
-        .where(
-            F.col("snapshot_time").isNotNull()
-            & (F.col("snapshot_time") <= instant(as_of))
-            & text_time_prefilter("event_ts", as_of)
-        )
+        .where((F.col("snapshot_time") <= instant(as_of)) & text_time_prefilter("event_ts", as_of))
         .groupBy(*_KEY)
         .agg(latest.alias("_p"))
         .select(
