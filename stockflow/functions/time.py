@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 # Accepted shape of an event time: date, 'T' or one space, time with an
 # optional fraction, then 'Z', a numeric offset, or nothing (read as UTC).
 ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
-_HAS_ZONE_PATTERN = r"(Z|[+-]\d{2}:\d{2})$"
 
 
 def _col(c: Column | str) -> Column:
@@ -25,7 +24,11 @@ def parse_event_time(text: Column | str) -> Column:
     depends on ``spark.sql.session.timeZone``.
     """
     s = _col(text)
-    zoned = F.when(s.rlike(_HAS_ZONE_PATTERN), s).otherwise(F.concat(s, F.lit("Z")))
+    # Once the shape matches, a zone is present exactly when the text ends in
+    # 'Z' or has a sign six characters from the end; plain string tests are
+    # cheaper than a second regular expression.
+    has_zone = (F.substring(s, -1, 1) == "Z") | F.substring(s, -6, 1).isin("+", "-")
+    zoned = F.when(has_zone, s).otherwise(F.concat(s, F.lit("Z")))
     return F.when(s.rlike(ISO_INSTANT_PATTERN), F.try_to_timestamp(zoned))
 
 
