@@ -7,9 +7,12 @@ executors, so a lost executor never takes written data with it.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC for any session-zone function, adaptive
 # execution to size shuffles at run time and to split skewed join partitions.
@@ -23,6 +26,9 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
+# Applications that already have the package on their executors.
+_SHIPPED: set[str] = set()
+
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -60,41 +66,50 @@ def build_session(app_name: str = "stockflow", master: str | None = None, **conf
     return builder.getOrCreate()
 
 
-def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
-    try:
-        root = spark.sparkContext.getCheckpointDir()
-    except Exception:  # sessions without a SparkContext (Spark Connect) only have the setting
-        root = None
-    return root or spark.conf.get("spark.checkpoint.dir", None)
-
-
-def default_parallelism(spark: SparkSession) -> int:
-    """Cores the session can use at once (shuffle partitions where that is not known)."""
-    try:
-        return spark.sparkContext.defaultParallelism
-    except Exception:
-        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder for intermediate and result tables.
 
+    It is the one named by ``spark.checkpoint.dir`` (or set on the context). A
+    local session without one gets a temporary folder; on a cluster, where
+    executors could not share that, an unset folder is an error.
+    """
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root:
+            if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+                raise RuntimeError("spark.checkpoint.dir is not set; jobs that write tables need a shared folder")
+            root = tempfile.mkdtemp(prefix="stockflow-checkpoints-")
+        context.setCheckpointDir(root)
+    return context.getCheckpointDir().rstrip("/")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it back, cutting its lineage.
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; raises when it is unset."""
-    root = _configured_checkpoint_dir(spark)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that write tables need a shared folder"
-        )
-    return root.rstrip("/")
+    Used where one intermediate result feeds several branches of a plan, or
+    where a value such as a row id must stay the same in all of them.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
-def materialize(df):
-    """Write ``df`` once to the shared checkpoint folder and read it back, cutting its lineage.
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, once per context, for code that runs in Python tasks.
 
-    Used where one intermediate result feeds two branches of a plan. Without a
-    configured checkpoint folder the plan is returned unchanged (computed per use).
+    Python workers import task code by name, so they need the package even
+    where it is not installed on the machines of the cluster.
     """
-    if _configured_checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df
+    context = spark.sparkContext
+    if context.applicationId in _SHIPPED:
+        return
+    package = Path(__file__).resolve().parent
+    archive = Path(tempfile.mkdtemp(prefix="stockflow-package-")) / "stockflow_tasks.zip"
+    with zipfile.ZipFile(archive, "w") as out:
+        for source in sorted(package.rglob("*.py")):
+            out.write(source, source.relative_to(package.parent))
+    context.addPyFile(str(archive))
+    _SHIPPED.add(context.applicationId)
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
@@ -102,29 +117,6 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/stockflow/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-# Tables of a fixed, small size (one row per FC); they are never spread.
-FIXED_SIZE_TABLES = frozenset({"fulfillment_centers"})
-
-
-def spread(df, min_partitions: int | None = None):
-    """Round-robin ``df`` over at least ``min_partitions`` tasks when its scan yields fewer.
-
-    A file with few row groups scans as few tasks however many cores there
-    are, and every per-row step after it (JSON parsing, time parsing) then runs
-    on those few. Large inputs already split into more tasks than cores, so
-    there this is a no-op. Filters and column pruning still reach the scan.
-    """
-    target = min_partitions or default_parallelism(df.sparkSession)
-    try:
-        partitions = df.rdd.getNumPartitions()
-    except Exception:  # no RDD view of the plan (Spark Connect): leave the scan as it is
-        return df
-    if partitions < target:
-        return df.repartition(target)
-    return df
-
-
-def load_table(spark: SparkSession, root: str, name: str):
-    """Read the Parquet table ``name`` stored under ``root``, spread over the cluster's cores."""
-    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
-    return df if name in FIXED_SIZE_TABLES else spread(df)
+def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read the Parquet table ``name`` stored under ``root``."""
+    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")

@@ -73,17 +73,6 @@ def test_ledger_decides_each_timed_order_once_and_never_over_reserves(spark, tab
     assert broken.count() == 0
 
 
-def test_spread_only_fans_out_under_split_inputs(spark):
-    from stockflow.session import spread
-
-    cores = spark.sparkContext.defaultParallelism
-    narrow = spark.range(1000).coalesce(1)
-    assert spread(narrow).rdd.getNumPartitions() == cores
-    wide = spark.range(1000).repartition(cores * 2)
-    assert spread(wide).rdd.getNumPartitions() == cores * 2
-    assert sorted(r.id for r in spread(narrow).collect()) == list(range(1000))
-
-
 def test_sizing_conf_scales_with_input_and_cores():
     from stockflow.session import sizing_conf
 
