@@ -133,7 +133,7 @@ def fit_languages(
     if not counts:
         return LanguageModel([], np.zeros((0, BUCKETS)), np.ones(BUCKETS), 0.0)
     spread = sum((c > 0).sum(0) for c in counts.values())
-    weights = np.log((1 + sum(map(len, counts.values()))) / (1 + spread)) + 0.1
+    weights = np.log((1 + sum(map(len, counts.values()))) / (1 + spread)) + 1
     languages, centroids, close = [], [], []
     for lang, found in counts.items():
         vectors = unit(np.log1p(found) * weights)
