@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 # Accepted shape of an event time: date, 'T' or one space, time with an
 # optional fraction, then 'Z', a numeric offset, or nothing (read as UTC).
-ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
+ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -51,6 +51,8 @@ def pairs_as_of(events: DataFrame, as_of, window=None) -> DataFrame:
 
     With ``window``, only orders created in the trailing window are paired, and
     both sides carry a text prefilter on ``event_ts`` that reaches the scan.
+    Allocations are first cut to the orders in the window: those are few, so
+    Spark can broadcast their ids, which it can't do for the outer join.
     """
     allocs = of_kind(events, ALLOCATED).where(
         (F.col("event_time") <= instant(as_of)) & text_time_prefilter("event_ts", as_of)
@@ -61,6 +63,7 @@ def pairs_as_of(events: DataFrame, as_of, window=None) -> DataFrame:
             & in_window("event_time", as_of, window)
             & text_time_prefilter("event_ts", as_of, window)
         )
+        allocs = allocs.join(events.select("order_id"), "order_id", "left_semi")
     return order_allocation_pairs(events, allocs)
 
 

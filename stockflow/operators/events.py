@@ -50,11 +50,11 @@ def event_quality_flags(events: DataFrame) -> DataFrame:
 def with_region(positions: DataFrame, fulfillment_centers: DataFrame) -> DataFrame:
     """Attach each row's FC region by exact ``fc_id`` match; unknown FCs keep a NULL region.
 
-    The FC table has one row per FC and does not grow with the event volume, so
-    it is broadcast and the join never shuffles the large side.
+    The FC table has one row per FC, so Spark's own size check broadcasts it and
+    the large side need not be shuffled.
     """
     fcs = fulfillment_centers.select("fc_id", "region").dropDuplicates(["fc_id"])
-    return positions.join(F.broadcast(fcs), on="fc_id", how="left").select(
+    return positions.join(fcs, on="fc_id", how="left").select(
         *positions.columns, "region"
     )
 

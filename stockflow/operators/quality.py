@@ -18,8 +18,7 @@ from stockflow.schema import (
 
 
 def _fc_lookup(fulfillment_centers: DataFrame) -> DataFrame:
-    # One row per FC and a fixed, small number of FCs: safe to broadcast.
-    return F.broadcast(fulfillment_centers.select("fc_id", "region").dropDuplicates(["fc_id"]))
+    return fulfillment_centers.select("fc_id", "region").dropDuplicates(["fc_id"])
 
 
 def unknown_fc_events(events: DataFrame, fulfillment_centers: DataFrame) -> DataFrame:

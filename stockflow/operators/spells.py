@@ -43,22 +43,26 @@ def stock_out_spells(events: DataFrame, chunk_seconds: int = CHUNK_SECONDS) -> D
     summary = counts.groupBy(*_KEY, "_chunk").agg(
         F.max("_restock").alias("_last_in_chunk"), F.min("_restock").alias("_first_in_chunk")
     )
+    # Looking ahead means looking back in descending order: a frame that only
+    # grows is summed once, one that shrinks is summed anew for every row.
     by_chunk = Window.partitionBy(*_KEY).orderBy("_chunk")
+    from_last_chunk = Window.partitionBy(*_KEY).orderBy(F.desc("_chunk"))
     carry = summary.select(
         *_KEY,
         "_chunk",
         F.max("_last_in_chunk").over(by_chunk.rowsBetween(Window.unboundedPreceding, -1)).alias("_prior"),
-        F.min("_first_in_chunk").over(by_chunk.rowsBetween(1, Window.unboundedFollowing)).alias("_later"),
+        F.min("_first_in_chunk").over(from_last_chunk.rowsBetween(Window.unboundedPreceding, -1)).alias("_later"),
     )
     # Within a chunk: last restock at or before each count, first restock after it.
     in_chunk = Window.partitionBy(*_KEY, "_chunk").orderBy("_t")
+    from_chunk_end = Window.partitionBy(*_KEY, "_chunk").orderBy(F.desc("_t"))
     local = counts.select(
         *_KEY,
         "_chunk",
         "_t",
         "available_qty",
         F.max("_restock").over(in_chunk.rangeBetween(Window.unboundedPreceding, 0)).alias("_local_last"),
-        F.min("_restock").over(in_chunk.rangeBetween(1, Window.unboundedFollowing)).alias("_local_next"),
+        F.min("_restock").over(from_chunk_end.rangeBetween(Window.unboundedPreceding, -1)).alias("_local_next"),
     ).where(F.col("available_qty") == 0)
     zeros = local.join(carry, [*_KEY, "_chunk"]).select(
         *_KEY,

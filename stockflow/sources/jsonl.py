@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import ArrayType, DateType, StringType, StructField, StructType, TimestampType
 
 from stockflow.functions import iso_utc_text, parse_event_time
 from stockflow.operators.events import event_time_sql, normalize_events
@@ -13,6 +13,7 @@ from stockflow.schema import EVENT_COLUMNS, EVENT_SCHEMA, NORMALIZED_EVENT_COLUM
 _BLANK = r"^\s*$"
 # The integer fields read as text, to tell a JSON integer from other values.
 _QUANTITY_TEXT_SCHEMA = StructType([StructField(c, StringType(), True) for c in QUANTITY_COLUMNS])
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def is_blank(text: Column | str) -> Column:
@@ -26,10 +27,15 @@ def parse_event_json(text: Column | str) -> Column:
 
     Fields are taken by exact key; missing keys and values of the wrong JSON
     type (text or fractions in an integer field) give NULL while the other
-    fields are kept. Text that is not a JSON object gives all fields NULL.
+    fields are kept. Text that is not exactly one JSON object gives NULL.
+
+    Spark's parser stops at the end of the first value and ignores what
+    follows. Inside brackets all of the text has to parse, and a second value
+    shows as a second element.
     """
     c = F.col(text) if isinstance(text, str) else text
-    return F.from_json(c, EVENT_SCHEMA)
+    found = F.from_json(F.concat(F.lit("["), c, F.lit("]")), ArrayType(EVENT_SCHEMA), _STRICT)
+    return F.when((F.size(found) == 1) & c.rlike(r"\}\s*\z"), found[0])
 
 
 def parse_lines(lines: DataFrame, text_col: str, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -61,28 +67,18 @@ def read_jsonl(spark: SparkSession, path: str) -> DataFrame:
 
 
 def event_line_errors(lines: DataFrame) -> DataFrame:
-    """Per file: total, blank, unparseable, unreadable-time and wrongly typed lines.
-
-    The object test (``json_object_keys``) is evaluated only for lines the
-    parser flagged, so well-formed lines are parsed once.
-    """
+    """Per file: total, blank, unparseable, unreadable-time and wrongly typed lines."""
     text = F.col("line_text")
-    corrupt_schema = StructType(EVENT_SCHEMA.fields + [StructField("_corrupt", StringType(), True)])
     parsed = lines.select(
         "source_file",
         text.rlike(_BLANK).alias("_blank"),
-        F.from_json(text, corrupt_schema, {"columnNameOfCorruptRecord": "_corrupt"}).alias("_e"),
-        text,
-    )
-    is_object = F.when(F.col("_e._corrupt").isNull(), F.lit(True)).otherwise(
-        F.json_object_keys(text).isNotNull()
+        parse_event_json(text).alias("_e"),
+        F.from_json(text, _QUANTITY_TEXT_SCHEMA).alias("_typed"),
     )
-    typed = F.from_json(text, _QUANTITY_TEXT_SCHEMA)
+    is_object = F.col("_e").isNotNull()
     type_error = F.lit(False)
     for c in QUANTITY_COLUMNS:
-        type_error = type_error | (typed[c].isNotNull() & F.col(f"_e.{c}").isNull())
-    # Text values only appear in a flagged line, so the second parse runs there alone.
-    type_error = F.col("_e._corrupt").isNotNull() & type_error
+        type_error = type_error | (F.col(f"_typed.{c}").isNotNull() & F.col(f"_e.{c}").isNull())
     classified = parsed.select(
         "source_file",
         "_blank",

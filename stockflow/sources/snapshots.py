@@ -9,24 +9,35 @@ from stockflow.functions import atp_from, parse_event_time
 from stockflow.operators.events import event_time_sql
 from stockflow.schema import SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
 
-# CSV options that keep every value exactly: no trimming, and NULL written as
-# \N so that it stays distinct from an empty string (written as "").
+# CSV options that keep every value exactly: no trimming, quotes doubled, line
+# breaks allowed inside quotes. NULL is written as \N and stays distinct from
+# empty text; text that itself begins with a backslash gets one more.
 _CSV_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "escape": '"',
+    "lineSep": "\n",
+    "multiLine": "true",
     "nullValue": "\\N",
 }
 
 
 def write_snapshots_csv(snapshot_rows: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write the eight snapshot columns, in order, as CSV with one header row per file."""
-    snapshot_rows.select(*SNAPSHOT_COLUMNS).write.mode(mode).options(**_CSV_OPTIONS).csv(path)
+    kept = lambda c: F.when(c.startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(c)
+    _texts(snapshot_rows.select(*SNAPSHOT_COLUMNS), kept).write.mode(mode).options(**_CSV_OPTIONS).csv(path)
 
 
 def read_snapshots_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a snapshot CSV extract with its explicit eight-column schema."""
-    return spark.read.schema(SNAPSHOT_SCHEMA).options(**_CSV_OPTIONS).csv(path)
+    plain = lambda c: F.when(c.startswith("\\\\"), F.substr(c, F.lit(2))).otherwise(c)
+    return _texts(spark.read.schema(SNAPSHOT_SCHEMA).options(**_CSV_OPTIONS).csv(path), plain)
+
+
+def _texts(rows: DataFrame, change) -> DataFrame:
+    """``rows`` with ``change`` applied to every text column."""
+    return rows.withColumns({c: change(F.col(c)) for c, kind in rows.dtypes if kind == "string"})
 
 
 def with_schema(rows: DataFrame) -> DataFrame:

@@ -22,11 +22,11 @@ EVENT_WATERMARK = "15 minutes"
 PARTITION_COLUMNS = ("event_date", "event_type")
 
 
-def decode_stream(messages: DataFrame, deduplicate: bool = True, watermark: bool = True) -> DataFrame:
+def decode_stream(messages: DataFrame, deduplicate: bool = False, watermark: bool = True) -> DataFrame:
     """Decode a message stream into normalized events.
 
-    A live topic delivers each (partition, offset) once, so ``deduplicate=False``
-    is right there and keeps no state. Replays of stored topic dumps may list a
+    A live topic delivers each (partition, offset) once, so by default no
+    state is kept to look for repeats. Replays of stored topic dumps may list a
     message twice; with ``deduplicate=True`` the stream keeps the first copy of
     each (partition, offset), exactly. That state grows with the number of
     messages replayed, which a stored dump bounds.
@@ -65,7 +65,7 @@ def archive_events(events: DataFrame, archive_root: str, checkpoint: str, **trig
 
 
 def ingest_messages(
-    messages: DataFrame, archive_root: str, checkpoint: str, deduplicate: bool = True, **trigger
+    messages: DataFrame, archive_root: str, checkpoint: str, deduplicate: bool = False, **trigger
 ) -> StreamingQuery:
     """Streaming entry: decode topic messages and append them to the archive."""
     return archive_events(decode_stream(messages, deduplicate), archive_root, checkpoint, **trigger)

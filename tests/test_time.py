@@ -11,7 +11,7 @@ SHAPE = re.compile(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}
 
 def reference(text):
     """UTC instant of ``text`` by the documented rule, or None."""
-    if text is None or not SHAPE.match(text):
+    if text is None or not SHAPE.fullmatch(text):
         return None
     zone = dt.timezone.utc
     body = text
