@@ -48,7 +48,7 @@ class PieceCodec:
         self.scores = {n: (source.get_score(i), i) for i, n in names.items() if not source.is_byte(i)}
         if len(self.bytes) != 256 or any(MARK in n.lstrip(MARK) for n in self.scores):
             raise ValueError("the model needs byte pieces, and marks only at the beginning of its pieces")
-        self.longest = max(map(len, self.scores))
+        self.endings = {name[i:] for name in self.scores for i in range(len(name))}
         self.unknown = min(score for score, _ in self.scores.values()) - _UNKNOWN_PENALTY
         alone = "".join(c for c in "\n\r\t" if not any(c in n for n in self.scores))
         self.split = re.compile(f"[{alone}]|{MARK}*[^{MARK}{alone}]+|{MARK}+" if alone else f"{MARK}*[^{MARK}]+|{MARK}+")
@@ -61,19 +61,21 @@ class PieceCodec:
 
     def segment(self, words: Iterable[str]):
         """Yield each word, in sorted order, with its ids; equal sums go to the longest last piece."""
-        get, longest = self.scores.get, self.longest
+        get, endings = self.scores.get, self.endings
         before, best, back = "", [0.0], [(0, -1)]
         for word in sorted(words):
             shared = len(os.path.commonprefix((before, word)))
             del best[shared + 1 :], back[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                top, way = -float("inf"), (end - 1, -1)
-                for start in range(max(0, end - longest), end):
-                    piece = get(word[start:end])
-                    if piece and best[start] + piece[0] > top:
+                # An unknown character stands for itself; a piece of one character is always better.
+                top, way = best[end - 1] + self.unknown, (end - 1, -1)
+                for start in range(end - 1, -1, -1):
+                    part = word[start:end]
+                    if part not in endings:
+                        break  # no longer piece ends here either
+                    piece = get(part)
+                    if piece and best[start] + piece[0] >= top:
                         top, way = best[start] + piece[0], (start, piece[1])
-                if word[end - 1] not in self.scores and best[end - 1] + self.unknown > top:
-                    top, way = best[end - 1] + self.unknown, (end - 1, -1)
                 best.append(top)
                 back.append(way)
             ids, end = [], len(word)
