@@ -10,8 +10,10 @@ back the exact text.
 
 from __future__ import annotations
 
+import math
 import os
 import re
+import struct
 from collections.abc import Iterable
 from pathlib import Path
 
@@ -48,7 +50,8 @@ class PieceCodec:
         self.scores = {n: (source.get_score(i), i) for i, n in names.items() if not source.is_byte(i)}
         if len(self.bytes) != 256 or any(MARK in n.lstrip(MARK) for n in self.scores):
             raise ValueError("the model needs byte pieces, and marks only at the beginning of its pieces")
-        self.endings = {name[i:] for name in self.scores for i in range(len(name))}
+        # Every ending of a piece, with a score that never wins where it is no piece itself.
+        self.endings = {name[i:]: (-math.inf, -1) for name in self.scores for i in range(len(name))} | self.scores
         self.unknown = min(score for score, _ in self.scores.values()) - _UNKNOWN_PENALTY
         alone = "".join(c for c in "\n\r\t" if not any(c in n for n in self.scores))
         self.split = re.compile(f"[{alone}]|{MARK}*[^{MARK}{alone}]+|{MARK}+" if alone else f"{MARK}*[^{MARK}]+|{MARK}+")
@@ -61,29 +64,37 @@ class PieceCodec:
 
     def segment(self, words: Iterable[str]):
         """Yield each word, in sorted order, with its ids; equal sums go to the longest last piece."""
-        get, endings = self.scores.get, self.endings
+        get, unknown = self.endings.get, self.unknown
         before, best, back = "", [0.0], [(0, -1)]
         for word in sorted(words):
-            shared = len(os.path.commonprefix((before, word)))
+            shared = 0
+            for old, new in zip(before, word):
+                if old != new:
+                    break
+                shared += 1
             del best[shared + 1 :], back[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
                 # An unknown character stands for itself; a piece of one character is always better.
-                top, way = best[end - 1] + self.unknown, (end - 1, -1)
+                top, way = best[end - 1] + unknown, (end - 1, -1)
                 for start in range(end - 1, -1, -1):
-                    part = word[start:end]
-                    if part not in endings:
+                    found = get(word[start:end])
+                    if found is None:
                         break  # no longer piece ends here either
-                    piece = get(part)
-                    if piece and best[start] + piece[0] >= top:
-                        top, way = best[start] + piece[0], (start, piece[1])
+                    score = best[start] + found[0]
+                    if score >= top:
+                        top, way = score, (start, found[1])
                 best.append(top)
                 back.append(way)
             ids, end = [], len(word)
             while end:
                 start, piece = back[end]
-                ids += [piece] if piece >= 0 else [self.bytes[b] for b in reversed(word[start:end].encode())]
+                if piece >= 0:
+                    ids.append(piece)
+                else:
+                    ids += [self.bytes[b] for b in reversed(word[start:end].encode())]
                 end = start
-            yield word, ids[::-1]
+            ids.reverse()
+            yield word, ids
             before = word
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
@@ -93,7 +104,7 @@ class PieceCodec:
         if len(self.known) > _CACHED_WORDS:
             self.known = {}
         new = words.difference(self.known)
-        self.known.update((w, np.array(ids, "<u4").tobytes()) for w, ids in self.segment(new))
+        self.known.update((w, struct.pack(f"<{len(ids)}I", *ids)) for w, ids in self.segment(new))
         return [b"".join([self.known[w] for w in ws]) for ws in split]
 
     def decode(self, ids: bytes) -> str:
