@@ -112,7 +112,7 @@ def fit_languages(
     """Learn every language of ``label_col`` from about ``rows_per_language`` of its texts.
 
     The rows are those with the smallest hashes of their text, so the sample is
-    the same in every run. Texts without letters and rows without a label
+    the same in every run, and copies of a text count once. Texts without letters and rows without a label
     teach nothing. A text is later rejected when it is less close to its
     nearest centroid than ``reject_below`` times what 99% of the sample reach.
     """
@@ -124,6 +124,7 @@ def fit_languages(
         shares = [F.lit(v) for lang, n in totals.items() for v in (lang, 2 * rows_per_language / n)]
         chance = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003
         sample = rows.withColumn("chance", chance).where(F.col("chance") < F.create_map(*shares)[F.col("lang")])
+        sample = sample.distinct()
         bound = 3 * rows_per_language * len(totals)
         for lang, text, _ in sorted(sample.limit(bound).collect(), key=lambda r: (r["chance"], r["text"])):
             if len(texts.setdefault(lang, [])) < rows_per_language:
