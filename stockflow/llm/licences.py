@@ -8,10 +8,16 @@ rule out most lines before any pair is compared.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+from collections.abc import Iterator
+from itertools import chain
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from stockflow.session import load_table
+from stockflow.session import load_table, ship_package
 
 # Usual wordings of licence notices, by SPDX name where there is one.
 TEMPLATES = {
@@ -32,16 +38,46 @@ TEMPLATES = {
 }
 
 
-def _words(text: Column) -> Column:
-    """Lower-case words and numbers; everything else separates them."""
-    return F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
+# Lower-case words and numbers; everything else separates them.
+_WORD = re.compile(r"[^\W_]+")
 
 
-def _pairs(words: Column) -> Column:
+def word_pairs(words: list[str]) -> set[tuple[str, str]]:
     """The distinct pairs of neighbouring words."""
-    ends = F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0)))
-    joined = F.zip_with(F.slice(words, 1, F.size(ends)), ends, lambda a, b: F.concat(a, F.lit(" "), b))
-    return F.array_distinct(joined)
+    return set(zip(words, words[1:]))
+
+
+class LicenceMatcher:
+    """Compares word pairs with those of templates (name: wording) of at least two words each."""
+
+    def __init__(self, templates: dict[str, str], least_dice: float):
+        self.templates = [(name, word_pairs(_WORD.findall(text.lower()))) for name, text in sorted(templates.items())]
+        self.least_dice = least_dice
+        # Dice 2s/(a+b) with s <= min(a, b) needs each size within this factor of the other.
+        self.factor = least_dice / (2 - least_dice)
+        sizes = [len(pairs) for _, pairs in self.templates]
+        self.fewest, self.most = min(sizes) * self.factor, max(sizes) / self.factor
+
+    def best(self, words: list[str]) -> tuple[str, float] | None:
+        """The template most like ``words`` and its Dice coefficient, if that is high enough."""
+        # The number of words, or of different ones, bounds the number of pairs before they are built.
+        if len(words) - 1 < self.fewest or len(set(words)) - 1 > self.most:
+            return None
+        pairs, top = word_pairs(words), None
+        for name, known in self.templates:
+            if len(known) * self.factor <= len(pairs) <= len(known) / self.factor:
+                dice = 2 * len(pairs & known) / (len(pairs) + len(known))
+                if dice >= self.least_dice and (top is None or dice > top[1]):
+                    top = name, dice
+        return top
+
+    def notices(self, text: str) -> Iterator[tuple[int, str, float]]:
+        """Yield line, licence and dice of each notice in ``text``; line 0 is the whole of several lines."""
+        lines = [_WORD.findall(line) for line in text.lower().split("\n")]
+        whole = list(chain.from_iterable(lines)) if len(lines) > 1 else []
+        for number, words in enumerate([whole, *lines]):
+            if found := self.best(words):
+                yield number, *found
 
 
 def find_licences(
@@ -59,29 +95,30 @@ def find_licences(
     with a NULL id are searched like any other. Other columns are ignored.
     ``templates`` (name: wording) need at least two words each.
     """
-    known = docs.sparkSession.createDataFrame(sorted((templates or TEMPLATES).items()), "licence string, wording string")
-    known = known.select("licence", _pairs(_words(F.col("wording"))).alias("pairs")).collect()  # the templates given
-    sizes = [len(k["pairs"]) for k in known]
-    # Dice 2s/(a+b) with s <= min(a, b) needs each size within this factor of the other.
-    factor = least_dice / (2 - least_dice)
-    fewest, most = min(sizes) * factor, max(sizes) / factor
-
-    lines = F.split(text_col, "\n")
-    parts = F.concat(F.array(F.when(F.size(lines) > 1, F.col(text_col))), lines)
-    units = docs.select(F.col(id_col).alias("id"), F.posexplode(parts).alias("line", "part")).where("part is not null")
-    # So many words in a line, or different ones, bound the number of its pairs before they are built.
-    units = units.withColumn("words", _words(F.col("part"))).where(F.size("words") - 1 >= fewest)
-    units = units.where(F.size(F.array_distinct("words")) - 1 <= most).withColumn("pairs", _pairs(F.col("words")))
-
-    def dice(pairs: list[str]) -> Column:
-        near = F.size("pairs").between(len(pairs) * factor, len(pairs) / factor)
-        shared = F.size(F.array_intersect("pairs", F.lit(pairs)))
-        return F.when(near, 2 * shared / (F.size("pairs") + len(pairs))).otherwise(0.0)
-
-    scores = [F.struct((-dice(k["pairs"])).alias("minus"), F.lit(k["licence"]).alias("licence")) for k in known]
-    best = units.withColumn("best", F.array_min(F.array(*scores)))
-    found = best.where(F.col("best.minus") <= -least_dice)
-    return found.select(F.col("id").alias(id_col), "line", "best.licence", (-F.col("best.minus")).alias("dice"))
+    ship_package(docs.sparkSession)
+    matcher = LicenceMatcher(templates or TEMPLATES, least_dice)
+    schema = T.StructType(
+        [
+            T.StructField(id_col, docs.schema[id_col].dataType),
+            T.StructField("line", T.IntegerType()),
+            T.StructField("licence", T.StringType()),
+            T.StructField("dice", T.DoubleType()),
+        ]
+    )
+
+    def search(batches):
+        for batch in batches:
+            rows, found = [], []
+            for row, text in enumerate(batch[1]):
+                for notice in matcher.notices(text.as_py() or ""):
+                    rows.append(row)
+                    found.append(notice)
+            if rows:
+                columns = zip(zip(*found, strict=True), (pa.int32(), pa.string(), pa.float64()), strict=True)
+                ids = batch[0].take(pa.array(rows))
+                yield pa.RecordBatch.from_arrays([ids, *[pa.array(c, t) for c, t in columns]], schema.fieldNames())
+
+    return docs.select(id_col, F.col(text_col).cast("string")).mapInArrow(search, schema)
 
 
 def licences_in_documents(spark: SparkSession, root: str) -> DataFrame:
