@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.functions import lag_minutes, utc_date
@@ -76,71 +76,35 @@ def fc_backlog_daily(events: DataFrame) -> DataFrame:
     lines created that day, ``cleared`` lines open at an earlier day's end whose
     first allocation came that day, and ``open_at_end`` the backlog.
 
+    Each FC has a row for the days on which lines were opened or cleared; on any
+    other day the backlog stays as it was. A mistyped year therefore adds one
+    day, not all days up to it.
+
     A line still open at the end of its creation day adds +1 to the backlog
-    then and -1 on the day it is cleared; the daily sums are aggregated
-    map-side, and a running sum over a per-FC calendar (FCs x days, both
-    small) gives the backlog. Days run from the first to the last UTC day of
-    the log, so an FC appears on every day of that range.
+    then and -1 on the day it is cleared. Both moves come from one pass over
+    the lines and are summed map-side; a running sum over each FC's days gives
+    the backlog.
     """
     lines = first_allocation_pairs(events).where(F.col("order_created_time").isNotNull()).select(
         "order_fc_id",
         utc_date("order_created_time").alias("_d0"),
         utc_date("allocated_time").alias("_d1"),
     )
-    span = events.where(F.col("event_date").isNotNull()).agg(
-        F.min("event_date").alias("first_day"), F.max("event_date").alias("last_day")
-    ).first()
-    if span is None or span["first_day"] is None:
-        return lines.select(
-            "order_fc_id",
-            F.lit(None).cast("date").alias("day"),
-            *[F.lit(0).cast("long").alias(c) for c in ("opened", "cleared", "open_at_end")],
-        ).limit(0)
-    carried = F.col("_d1").isNull() | (F.col("_d1") > F.col("_d0"))
-    moves = lines.select(
-        "order_fc_id",
-        F.col("_d0").alias("day"),
-        F.lit(1).alias("_opened"),
-        F.lit(0).alias("_cleared"),
-        F.when(carried, 1).otherwise(0).alias("_delta"),
-    ).unionByName(
-        lines.where(F.col("_d1") > F.col("_d0")).select(
-            "order_fc_id",
-            F.col("_d1").alias("day"),
-            F.lit(0).alias("_opened"),
-            F.lit(1).alias("_cleared"),
-            F.lit(-1).alias("_delta"),
-        )
-    )
-    daily = moves.groupBy("order_fc_id", "day").agg(
-        F.sum("_opened").cast("long").alias("opened"),
-        F.sum("_cleared").cast("long").alias("cleared"),
-        F.sum("_delta").cast("long").alias("_delta"),
-    )
-    calendar = (
-        lines.select("order_fc_id")
-        .distinct()
-        .select(
-            "order_fc_id",
-            F.explode(F.sequence(F.lit(span["first_day"]), F.lit(span["last_day"]))).alias("day"),
+    later = F.col("_d1") > F.col("_d0")
+    carried = F.when(F.col("_d1").isNull() | later, 1).otherwise(0)
+
+    def move(day: str, opened: int, cleared: int, delta: Column) -> Column:
+        return F.struct(
+            F.col(day).alias("day"), F.lit(opened).alias("_opened"), F.lit(cleared).alias("_cleared"), delta.alias("_delta")
         )
+
+    opening = move("_d0", 1, 0, carried)
+    moves = F.when(later, F.array(opening, move("_d1", 0, 1, F.lit(-1)))).otherwise(F.array(opening))
+    daily = lines.select("order_fc_id", F.inline(moves)).groupBy("order_fc_id", "day").agg(
+        F.sum("_opened").alias("opened"), F.sum("_cleared").alias("cleared"), F.sum("_delta").alias("_delta")
     )
-    joined = calendar.alias("c").join(
-        daily.alias("d"),
-        F.col("c.order_fc_id").eqNullSafe(F.col("d.order_fc_id")) & (F.col("c.day") == F.col("d.day")),
-        "left",
-    )
-    zero = F.lit(0).cast("long")
     upto = Window.partitionBy("order_fc_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    return joined.select(
-        F.col("c.order_fc_id").alias("order_fc_id"),
-        F.col("c.day").alias("day"),
-        F.coalesce(F.col("d.opened"), zero).alias("opened"),
-        F.coalesce(F.col("d.cleared"), zero).alias("cleared"),
-        F.coalesce(F.col("d._delta"), zero).alias("_delta"),
-    ).select(
-        "order_fc_id", "day", "opened", "cleared", F.sum("_delta").over(upto).alias("open_at_end")
-    )
+    return daily.select("order_fc_id", "day", "opened", "cleared", F.sum("_delta").over(upto).alias("open_at_end"))
 
 
 ORDER_STATUS_SQL = "WITH " + EVENTS_CTE + """
@@ -176,10 +140,7 @@ FC_BACKLOG_DAILY_SQL = "WITH " + EVENTS_CTE + """,
 fp AS (""" + FIRST_ALLOCATION_PAIRS_SQL + """),
 l AS (SELECT order_fc_id, CAST(order_created_time AS DATE) AS d0, CAST(allocated_time AS DATE) AS d1
       FROM fp WHERE order_created_time IS NOT NULL),
-rng AS (SELECT min(event_date) AS d_first, max(event_date) AS d_last FROM ev WHERE event_date IS NOT NULL),
-days AS (SELECT f.order_fc_id, CAST(g.day AS DATE) AS day
-         FROM (SELECT DISTINCT order_fc_id FROM l) f, rng,
-              LATERAL (SELECT unnest(generate_series(rng.d_first, rng.d_last, INTERVAL 1 DAY)) AS day) g)
+days AS (SELECT order_fc_id, d0 AS day FROM l UNION SELECT order_fc_id, d1 FROM l WHERE d1 > d0)
 SELECT days.order_fc_id, days.day,
        (SELECT count(*) FROM l WHERE l.order_fc_id IS NOT DISTINCT FROM days.order_fc_id
           AND l.d0 = days.day)::BIGINT AS opened,

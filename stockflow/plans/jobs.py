@@ -1,10 +1,11 @@
 """Batch jobs that replace the five metric tables.
 
-The parsed events are written once to a staging table and every metric reads
-that columnar copy, so the (expensive) JSON parsing runs once per run rather
-than once per table, and a lost executor cannot take the parsed rows with it.
-The order/allocation pairs feed two tables and are staged the same way; the
-three per-location tables come from one staged grouped aggregate.
+Events parsed from JSON Lines are written once as columns, so the (expensive)
+parsing runs once per run rather than once per table, and a lost executor cannot
+take the parsed rows with it; the archive is columnar already and is read as it
+is. The order/allocation pairs feed two tables and are written once too; the
+three per-location tables come from one stored grouped aggregate. All of this
+lies in the shared work folder, none of it among the results.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.operators.metrics import location_metrics, order_allocation_pairs
+from stockflow.session import new_work_dir
 from stockflow.sources.jsonl import read_jsonl
 from stockflow.sources.metric_tables import METRIC_TABLES, metric_frames, write_metric_table
 from stockflow.streaming.archive import read_archive
@@ -20,18 +22,15 @@ from stockflow.streaming.archive import read_archive
 def write_metric_tables(spark: SparkSession, events: DataFrame, output_root: str) -> DataFrame:
     """Replace the five metric tables under ``output_root`` from normalized ``events``.
 
+    ``events`` is read twice, so it should be a stored table.
     Returns one row per table with the number of rows written (0 for an empty
     table, which is still written).
     """
     root = output_root.rstrip("/")
-    events_path = f"{root}/_staging/events"
-    pairs_path = f"{root}/_staging/order_allocation_pairs"
-    figures_path = f"{root}/_staging/location_metrics"
-    events.write.mode("overwrite").parquet(events_path)
-    staged = spark.read.parquet(events_path)
-    order_allocation_pairs(staged).write.mode("overwrite").parquet(pairs_path)
-    location_metrics(staged).write.mode("overwrite").parquet(figures_path)
-    frames = metric_frames(staged, spark.read.parquet(pairs_path), spark.read.parquet(figures_path))
+    work = new_work_dir(spark, "metric-tables")
+    order_allocation_pairs(events).write.parquet(f"{work}/pairs")
+    location_metrics(events).write.parquet(f"{work}/locations")
+    frames = metric_frames(events, spark.read.parquet(f"{work}/pairs"), spark.read.parquet(f"{work}/locations"))
     counts = []
     for name in METRIC_TABLES:
         path = write_metric_table(frames[name], root, name)
@@ -41,7 +40,9 @@ def write_metric_tables(spark: SparkSession, events: DataFrame, output_root: str
 
 def batch_metrics_from_jsonl(spark: SparkSession, jsonl_path: str, output_root: str) -> DataFrame:
     """Read a JSON Lines event log with the fixed schema and replace the five metric tables."""
-    return write_metric_tables(spark, read_jsonl(spark, jsonl_path), output_root)
+    parsed = f"{new_work_dir(spark, 'parsed-events')}/events"
+    read_jsonl(spark, jsonl_path).write.parquet(parsed)
+    return write_metric_tables(spark, spark.read.parquet(parsed), output_root)
 
 
 def batch_metrics_from_archive(spark: SparkSession, archive_root: str, output_root: str) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 
 from stockflow.operators import ledger as lg
 from stockflow.operators import metrics as m
+from stockflow.operators import orders
 from stockflow.operators.events import normalize_events
 from stockflow.schema import EVENT_SCHEMA
 
@@ -296,3 +297,22 @@ def test_allocation_fold_equals_row_by_row_replay(spark):
     want_decisions, want_finals = _brute_force_ledger(moves, opening)
     assert got_decisions == want_decisions
     assert got_finals == want_finals
+
+
+def test_backlog_has_a_row_for_each_day_with_moves(spark):
+    # Made-up lines: two opened on the 1st, one cleared on the 3rd, and one with a mistyped year.
+    rows = [
+        ("ORDER_CREATED", "2026-01-01T10:00:00Z", "A", "o1", 1, 0, 0, 0),
+        ("ORDER_CREATED", "2026-01-01T11:00:00Z", "A", "o2", 1, 0, 0, 0),
+        ("ORDER_CREATED", "2026-01-01T12:00:00Z", "A", "o3", 1, 1, 0, 1),
+        ("ALLOCATED", "2026-01-01T12:01:00Z", "A", "o3", 1, 1, 1, 0),
+        ("ALLOCATED", "2026-01-03T09:00:00Z", "A", "o1", 1, 1, 1, 0),
+        ("ORDER_CREATED", "2206-01-01T10:00:00Z", "A", "o4", 1, 0, 0, 0),
+    ]
+    found = orders.fc_backlog_daily(_events(spark, rows)).orderBy("day").collect()
+    assert [(str(r.day), r.opened, r.cleared, r.open_at_end) for r in found] == [
+        ("2026-01-01", 3, 0, 2),
+        ("2026-01-03", 0, 1, 1),
+        ("2206-01-01", 1, 0, 2),
+    ]
+    assert orders.fc_backlog_daily(_events(spark, rows).limit(0)).count() == 0
