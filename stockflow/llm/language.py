@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockflow.llm.sampling import hash_chance
 from stockflow.session import load_table, ship_package
 
 UNKNOWN = "und"
@@ -122,8 +123,7 @@ def fit_languages(
     texts: dict[str, list[str]] = {}
     if totals:
         shares = [F.lit(v) for lang, n in totals.items() for v in (lang, 2 * rows_per_language / n)]
-        chance = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003
-        sample = rows.withColumn("chance", chance).where(F.col("chance") < F.create_map(*shares)[F.col("lang")])
+        sample = rows.withColumn("chance", hash_chance("text")).where(F.col("chance") < F.create_map(*shares)[F.col("lang")])
         sample = sample.distinct()
         bound = 3 * rows_per_language * len(totals)
         for lang, text, _ in sorted(sample.limit(bound).collect(), key=lambda r: (r["chance"], r["text"])):

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockflow.llm.components import connected_components
+from stockflow.llm.sampling import hash_chance
 from stockflow.session import load_table, materialize, ship_package
 
 SEED = 42
@@ -176,13 +177,16 @@ def near_links(prints: DataFrame, bits: int, shard_rows: int = 16_384, sample_pe
     """Links (a, b) that connect all of the distinct ``prints`` that differ in at most ``bits`` bits.
 
     Not every near pair is a row, but every one is connected by the rows. The
-    tree that deals out the shards is fitted on ``sample_per_shard``
+    tree that deals out the shards is fitted on about ``sample_per_shard``
     fingerprints for each shard; what it misjudges costs balance, never links.
     """
     ship_package(prints.sparkSession)
-    shards = max(1, 1 << math.ceil(math.log2(max(1, prints.count() / shard_rows))))
-    sample = prints.orderBy(F.xxhash64("fingerprint")).limit(shards * sample_per_shard).toPandas()
-    tree = VantageTree(sample["fingerprint"].to_numpy(np.int64).view(np.uint64), sample_per_shard, bits)
+    total = prints.count()
+    shards = max(1, 1 << math.ceil(math.log2(max(1, total / shard_rows))))
+    share = shards * sample_per_shard / max(1, total)
+    sample = prints.where(hash_chance("fingerprint") <= share).select("fingerprint").toPandas()
+    points = np.sort(sample["fingerprint"].to_numpy(np.int64)).view(np.uint64)
+    tree = VantageTree(points, sample_per_shard, bits)
 
     def deal(batches):
         for batch in batches:

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stockflow.llm.sampling import hash_chance
 from stockflow.llm.tokens import encoder, tokenizer_json
 from stockflow.session import load_table, new_work_dir, ship_package
 
@@ -35,11 +36,13 @@ SHARD_BYTES = 4_000_000
 def train_dictionary(docs: DataFrame, source: str, text_col: str, sample_rows: int, dictionary_bytes: int) -> bytes:
     """A dictionary for the id arrays of ``docs``, fitted on at most ``sample_rows`` documents.
 
-    The sample is the documents whose texts have the smallest hashes. Where it
+    The sample is different texts, chosen by the smallest of their hashes. Where it
     is too small to train on, its id arrays themselves serve as dictionary.
     """
     texts = docs.select(F.col(text_col).alias("text")).where(F.length("text") > 0)
-    rows = texts.orderBy(F.xxhash64("text"), F.length("text")).limit(sample_rows).collect()
+    # Twice the share that is needed, then cut to size.
+    near = texts.withColumn("chance", hash_chance("text")).where(F.col("chance") < 2 * sample_rows / max(1, texts.count()))
+    rows = near.distinct().orderBy("chance", "text").limit(sample_rows).collect()
     width = id_width(source)
     samples = [ids.astype(width).tobytes() for ids in encoder(source).documents(pa.array([r[0] for r in rows], pa.string()))]
     try:
