@@ -9,6 +9,7 @@ import hashlib
 import random
 import re
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -228,6 +229,23 @@ def test_licence_notices(docs, empty, spark):
     assert licences.find_licences(empty).count() == 0
 
 
+def test_licence_texts_and_notices_across_lines():
+    matcher = licences.LicenceMatcher(licences.licence_templates(), 0.8)
+    found = lambda text: [(line, name) for line, name, _ in matcher.notices(text)]
+    texts = {path.stem: path.read_text("utf-8") for path in (Path(licences.__file__).parent / "licence_texts").glob("*.txt")}
+    assert {"MIT", "Apache-2.0", "BSD-3-Clause", "GPL-3.0"} <= texts.keys()
+    for name, text in texts.items():
+        assert found(f"{prose(1, 30)}.\n{text}\n{prose(2, 30)}")[0][1] == name
+    wrapped = "Crates and labels.\nOur work is licensed under the GNU General\nPublic License, version 2. Pallets follow."
+    assert found(wrapped) == [(2, "GPL-2.0")]
+    assert found("Stock lists come first. Released under the MIT License. Copyright 2020 Foo") == [(1, "MIT")]
+    assert found("Licensed under the MIT Licence") == [(1, "MIT")]
+    assert found("Copyright (c) 2020 Foo. All rights reserved.") == [(1, "all-rights-reserved")]
+    assert found("It is under the GNU General Public License.") == [(1, "GPL")]
+    assert found("All rights reserved. " * 3) == [(1, "all-rights-reserved")] * 3
+    assert found("The terms of the order are under the label.") == []
+
+
 def test_winnowing_keeps_the_smallest_of_each_window(docs, spark):
     text = prose(3, 400) + "a" * 200
     codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
