@@ -30,12 +30,19 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are near duplicates of one with a smaller id.
+    """Keep one document of each group of near duplicates: the one with the smallest id.
 
-    Rows that share an id stay or go together, and rows without an id stay.
+    Every row counts as a document of its own, also where ids repeat or are
+    missing. Of rows with the same id one stays, and a row without an id stays
+    only where no row of its group has one.
     """
-    found = near_duplicates(docs).where("doc_id != component_id")
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    # Rows are numbered once and stored, so that a number means the same row in both reads.
+    path = new_work_dir(spark, "numbered")
+    key = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", F.monotonically_increasing_id().alias("row"))
+    docs.select(key.alias("key"), F.struct("*").alias("doc")).write.parquet(path)
+    rows = spark.read.parquet(path)
+    found = near_duplicates(rows.select("key", "doc.text"), id_col="key").where("key != component_id")
+    return rows.join(found.select(F.col("key.row").alias("copy")), F.col("key.row") == F.col("copy"), "left_anti").select("doc.*")
 
 
 def masked_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -26,3 +26,14 @@ def test_stages_drop_mask_and_pack(spark):
     assert all(kept[2][i]["text"] == kept[0][i]["text"] for i in range(1, 60))
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, "")
     assert {r["doc_id"] for r in packed.select("doc_id").collect()} == set(kept[2])
+
+
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    rng = random.Random(4)
+    a, b, c, d = (" ".join(rng.choices(EN, k=80)) for _ in range(4))
+    # Repeated rows, copies without an id, and an id shared by a copy and a text of its own.
+    rows = [(1, a), (1, a), (2, a), (2, b), (None, b), (None, c), (None, c), (3, d), (None, None)]
+    docs = spark.createDataFrame([(i, t, "en", "s", 0, 1) for i, t in rows], COLUMNS).repartition(3)
+    kept = corpus_pipeline.one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(((r["doc_id"], r["text"]) for r in kept.collect()), key=str) == sorted([(1, a), (2, b), (None, c), (3, d), (None, None)], key=str)
