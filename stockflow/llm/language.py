@@ -118,7 +118,8 @@ def fit_languages(
     nearest centroid than ``reject_below`` times what 99% of the sample reach.
     """
     rows = labelled.select(F.col(label_col).alias("lang"), F.col(text_col).alias("text")).dropna().where("text != ''")
-    totals = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    # Different texts, as the hash draws each only once however many copies there are.
+    totals = {r["lang"]: r["texts"] for r in rows.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts")).collect()}
     # A share of each language by hash, twice what is needed, then cut to size: no group is gathered whole.
     texts: dict[str, list[str]] = {}
     if totals:

@@ -40,8 +40,9 @@ def train_dictionary(docs: DataFrame, source: str, text_col: str, sample_rows: i
     is too small to train on, its id arrays themselves serve as dictionary.
     """
     texts = docs.select(F.col(text_col).alias("text")).where(F.length("text") > 0)
-    # Twice the share that is needed, then cut to size.
-    near = texts.withColumn("chance", hash_chance("text")).where(F.col("chance") < 2 * sample_rows / max(1, texts.count()))
+    # Twice the share of different texts that is needed, then cut to size.
+    different = texts.agg(F.approx_count_distinct("text")).first()[0]
+    near = texts.withColumn("chance", hash_chance("text")).where(F.col("chance") < 2 * sample_rows / max(1, different))
     rows = near.distinct().orderBy("chance", "text").limit(sample_rows).collect()
     width = id_width(source)
     samples = [ids.astype(width).tobytes() for ids in encoder(source).documents(pa.array([r[0] for r in rows], pa.string()))]

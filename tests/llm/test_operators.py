@@ -221,6 +221,15 @@ def test_languages_are_told_apart_and_strangers_rejected(spark):
     assert language.fit_languages(frame.limit(0)).predict("stock")[0] == "und"
 
 
+def test_samples_count_copies_once(spark):
+    rows = [(prose(i, 30), "en") for i in range(60)] + [(f"lager kiste waage {i}", "de") for i in "abcdefghij"]
+    copies = spark.createDataFrame(rows, "text string, lang string").crossJoin(spark.range(2000).select())
+    model = language.fit_languages(copies, rows_per_language=20)
+    assert {*model.languages} == {"de", "en"} and model.predict("kiste lager")[0] == "de"
+    dictionary = token_store.train_dictionary(copies, tokenizer_json(), "text", 20, 4000)
+    assert len(dictionary) > 1000
+
+
 def test_licence_notices(docs, empty, spark):
     text = "Some words.\nreleased under the  MIT license\nLicensed under CC BY-NC 4.0.\nAll of it."
     frame = docs.union(spark.createDataFrame([(77, text, *[None] * 6)], SCHEMA))
