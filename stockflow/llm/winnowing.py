@@ -6,6 +6,10 @@ of equals. Any passage of at least ``gram + window - 1`` characters that two
 texts share therefore leaves a common print in both, wherever it stands, and
 its position is kept with it. Texts of that kind can be found, and texts
 compared, by their prints alone.
+
+A text may be too short for such a passage. So the first 1, 2, 4 ... characters
+of every text, as far as they are shorter than ``gram``, are prints too: texts
+that begin alike have some in common at any length.
 """
 
 from __future__ import annotations
@@ -83,6 +87,19 @@ def winnow(text: str, gram: int, window: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes).view(np.int64), np.concatenate(positions)
 
 
+def openings(text: str, gram: int) -> np.ndarray:
+    """Hashes of the first 1, 2, 4 ... characters of ``text``, shorter than it and than ``gram``."""
+    codes = np.frombuffer(text[:gram].encode("utf-32-le", "replace"), np.uint32)
+    sizes = [1 << i for i in range(gram.bit_length()) if 1 << i < min(gram, len(text))]
+    return np.array([gram_hashes(codes[:size], size)[0] for size in sizes], np.uint64).view(np.int64)
+
+
+def all_prints(text: str, gram: int, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and positions of the openings of ``text``, all at 0, and then of its winnowed prints."""
+    first, (hashes, positions) = openings(text, gram), winnow(text, gram, window)
+    return np.concatenate([first, hashes]), np.concatenate([np.zeros(len(first), np.int64), positions])
+
+
 def add_prints(
     df: DataFrame, prints: dict[str, str], gram: int = 30, window: int = 71
 ) -> DataFrame:
@@ -91,7 +108,8 @@ def add_prints(
     A column of prints is a struct of two arrays, hashes and positions (in
     code points). Equal texts have equal prints; NULL and empty texts have
     none. With the defaults, shared passages of 100 characters always leave a
-    common print. Other columns stay as they are, whatever their names; a
+    common print, and with 8 and 16 those of 23, at the price of more prints and
+    more chance matches. Texts that begin alike always have one. Other columns stay as they are, whatever their names; a
     column that has a new one's name is replaced. An empty table stays empty.
     """
     ship_package(df.sparkSession)
@@ -99,7 +117,7 @@ def add_prints(
 
     @F.arrow_udf(kind)
     def find(texts: pa.Array) -> pa.Array:
-        found = [winnow(t.as_py() or "", gram, window) for t in texts]
+        found = [all_prints(t.as_py() or "", gram, window) for t in texts]
         starts = pa.array(np.concatenate([[0], np.cumsum([len(h) for h, _ in found], dtype=np.int64)]), pa.int32())
         columns = [np.concatenate([f[i] for f in found]) if found else np.zeros(0, np.int64) for i in (0, 1)]
         return pa.StructArray.from_arrays([pa.ListArray.from_arrays(starts, pa.array(c)) for c in columns], ["hashes", "positions"])

@@ -273,6 +273,22 @@ def test_winnowing_keeps_the_smallest_of_each_window(docs, spark):
     assert set(a) & set(b)
 
 
+def test_short_texts_resemble_their_edits(spark):
+    rows = []
+    for size in range(2, 200):
+        text, half = prose(size, 60)[:size], size // 2
+        rows.append((size, text, text[: size - half] + "XYZ 0123456789 " * 9))
+    frame = spark.createDataFrame(rows, "size int, text string, edited string").withColumn("edited", F.expr("left(edited, size)"))
+    for gram, window in ((8, 16), (30, 71)):
+        found = winnowing.add_prints(frame, {"a": "text", "b": "edited"}, gram, window)
+        assert found.where(winnowing.likeness("a", "b") == 0).count() == 0
+    # A passage of 23 characters is found wherever it stands.
+    for seed in range(50):
+        shared = prose(seed, 9)[:23]
+        a, b = (winnowing.winnow(f"{'0123456789'[:n]}{shared}{n}", 8, 16)[0] for n in (3, 9))
+        assert set(a) & set(b)
+
+
 def test_archives_hold_each_payload_once(spark):
     long, tricky = "<p>é</p>" * 30, "a\r\n\r\nWARC/1.1\r\n\r\n" * 9
     pages = {3: long, 1: long, 2: "short", 4: "short", 5: None, 6: tricky, 7: "", 8: tricky}
