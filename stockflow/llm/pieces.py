@@ -1,8 +1,8 @@
 """SentencePiece encoding by Viterbi search that shares its work between words with a common beginning.
 
 A text is cut into marked words: a word with the spaces before it, each written
-as the mark. No piece reaches across a word's border, so each distinct word is
-segmented once. Sorted, the words form a trie in depth-first order: a word takes
+as the mark. No piece reaches across a word's border (nor from letters to signs,
+where the vocabulary has no such piece), so each distinct word is segmented once. Sorted, the words form a trie in depth-first order: a word takes
 over the forward scores of the prefix it shares with the one before and goes on
 from there. Unknown characters fall back to byte pieces, so decoding gives
 back the exact text.
@@ -19,6 +19,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,11 @@ from pyspark.sql import functions as F
 from stockflow.session import load_table, ship_package
 
 MARK = "▁"
-_CACHED_WORDS = 400_000  # bounds the memory of one Python worker (about 70 MB)
+_LETTERS = "".join(c for c in map(chr, range(0x250)) if c.isalpha())
+_CACHE_BYTES = 80_000_000  # for words and their ids in one Python worker
+_ENTRY_BYTES = 250  # what a cached word takes beside its characters and ids
+_LONGEST_CACHED = 40  # longer words, such as whole sentences without spaces, hardly come back
+_SLICE_BYTES = 1_000_000  # of text or ids, encoded or decoded at a time
 _UNKNOWN_PENALTY = 10.0  # an unknown character costs this much more than the dearest piece
 
 
@@ -53,15 +58,25 @@ class PieceCodec:
         # Every ending of a piece, with a score that never wins where it is no piece itself.
         self.endings = {name[i:]: (-math.inf, -1) for name in self.scores for i in range(len(name))} | self.scores
         self.unknown = min(score for score, _ in self.scores.values()) - _UNKNOWN_PENALTY
-        alone = "".join(c for c in "\n\r\t" if not any(c in n for n in self.scores))
-        self.split = re.compile(f"[{alone}]|{MARK}*[^{MARK}{alone}]+|{MARK}+" if alone else f"{MARK}*[^{MARK}]+|{MARK}+")
+        self.split = self._borders()
         self.known: dict[str, bytes] = {}
+        self.held = 0
         self.texts = [b""] * len(ids)
         for byte, i in self.bytes.items():
             self.texts[i] = bytes([byte])
         for name, (_, i) in self.scores.items():
             self.texts[i] = name.replace(MARK, " ").encode()
 
+    def _borders(self) -> re.Pattern:
+        """What one word is: as short as possible, so that words repeat, without cutting where a piece could lie."""
+        pieces = "\n".join(self.scores)
+        alone = "".join(c for c in "\n\r\t" if not any(c in n for n in self.scores))
+        if re.search(f"[{_LETTERS}][^{_LETTERS}{MARK}\n]|[^{_LETTERS}{MARK}\n][{_LETTERS}]", pieces):
+            kinds = [f"[^{MARK}{alone}]+"]
+        else:
+            kinds = [f"[{_LETTERS}]+", f"[^{_LETTERS}{MARK}{alone}]+"]
+        return re.compile("|".join([*([f"[{alone}]"] if alone else []), *[f"{MARK}*{kind}" for kind in kinds], f"{MARK}+"]))
+
     def segment(self, words: Iterable[str]):
         """Yield each word, in sorted order, with its ids; equal sums go to the longest last piece."""
         get, unknown = self.endings.get, self.unknown
@@ -100,12 +115,18 @@ class PieceCodec:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers; NULL and empty texts have none."""
         split = [self.split.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
-        words = set().union(*split)
-        if len(self.known) > _CACHED_WORDS:
-            self.known = {}
-        new = words.difference(self.known)
-        self.known.update((w, struct.pack(f"<{len(ids)}I", *ids)) for w, ids in self.segment(new))
-        return [b"".join([self.known[w] for w in ws]) for ws in split]
+        known = self.known
+        new = {word: struct.pack(f"<{len(ids)}I", *ids) for word, ids in self.segment(set().union(*split).difference(known))}
+        found = [b"".join([known[w] if w in known else new[w] for w in words]) for words in split]
+        kept = {word: ids for word, ids in new.items() if len(word) <= _LONGEST_CACHED}
+        size = sum([4 * len(word) + len(ids) + _ENTRY_BYTES for word, ids in kept.items()])
+        if self.held + size > _CACHE_BYTES:
+            known.clear()
+            self.held = 0
+        if size <= _CACHE_BYTES:
+            known.update(kept)
+            self.held += size
+        return found
 
     def decode(self, ids: bytes) -> str:
         """The text of ``ids``, without the space that encoding puts first."""
@@ -124,12 +145,24 @@ def _codec(model: bytes) -> PieceCodec:
     return _CODECS[key]
 
 
+def _slices(values: pa.Array, room: int):
+    """``values`` in order, in parts that hold about ``room`` bytes each, so that one part's objects exist at a time."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(values), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start = 0
+    while start < len(values):
+        before = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + room, "right")))
+        yield values.slice(start, stop - start)
+        start = stop
+
+
 def encode_pieces(text: Column | str, model: bytes) -> Column:
     """Piece ids of a text column, as binary little-endian unsigned 32-bit integers; none for NULL."""
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        return pa.array(_codec(model).encode(texts.to_pylist()), pa.binary())
+        found = [pa.array(_codec(model).encode(part.to_pylist()), pa.binary()) for part in _slices(texts, _SLICE_BYTES)]
+        return pa.concat_arrays(found) if found else pa.array([], pa.binary())
 
     return encode(text)
 
@@ -139,7 +172,8 @@ def decode_pieces(ids: Column | str, model: bytes) -> Column:
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        return pa.array([_codec(model).decode(i.as_py() or b"") for i in ids], pa.string())
+        found = [pa.array([_codec(model).decode(i or b"") for i in part.to_pylist()], pa.string()) for part in _slices(ids, _SLICE_BYTES)]
+        return pa.concat_arrays(found) if found else pa.array([], pa.string())
 
     return decode(ids)
 

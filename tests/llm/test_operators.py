@@ -205,6 +205,20 @@ def test_pieces_equal_exhaustive_search_and_round_trip(spark, docs):
     assert len(back) == 13 and all(r["text"] == r["back"] for r in back)
 
 
+def test_pieces_of_long_and_missing_texts(spark, empty):
+    ship_package(spark)
+    model = pieces.piece_model()
+    texts = ["日本語" * 60_000, "stock" * 30_000, None, "", "a.b,c▁d"]
+    frame = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string").coalesce(1)
+    coded = frame.withColumn("ids", pieces.encode_pieces("text", model)).withColumn("back", pieces.decode_pieces("ids", model))
+    found = {r["doc_id"]: r["back"] for r in coded.collect()}
+    assert found == {0: texts[0], 1: texts[1], 2: "", 3: "", 4: "a.b,c d"}
+    assert empty.select(pieces.encode_pieces("text", model)).count() == 0
+    codec = pieces.PieceCodec(model)
+    codec.encode([f"w{i}" for i in range(1000)] + ["x" * 500])
+    assert codec.held > 0 and all(len(w) <= 40 for w in codec.known)
+
+
 def test_languages_are_told_apart_and_strangers_rejected(spark):
     ship_package(spark)
     other = "lager regal kiste waage palette spur fahrer rechnung schiff hafen brücke straße".split()
