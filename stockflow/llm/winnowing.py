@@ -7,16 +7,18 @@ texts share therefore leaves a common print in both, wherever it stands, and
 its position is kept with it. Texts of that kind can be found, and texts
 compared, by their prints alone.
 
-A text may be too short for such a passage. So the first 1, 2, 4 ... characters
-of every text, as far as they are shorter than ``gram``, are prints too: texts
-that begin alike have some in common at any length.
+A text too short to hold two such passages keeps every one of its hashes, and
+those of shorter runs at every position too, in keeping with its length. So it
+shares prints with any text that has half of it, whichever half that is.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -87,29 +89,39 @@ def winnow(text: str, gram: int, window: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes).view(np.int64), np.concatenate(positions)
 
 
-def openings(text: str, gram: int) -> np.ndarray:
-    """Hashes of the first 1, 2, 4 ... characters of ``text``, shorter than it and than ``gram``."""
-    codes = np.frombuffer(text[:gram].encode("utf-32-le", "replace"), np.uint32)
-    sizes = [1 << i for i in range(gram.bit_length()) if 1 << i < min(gram, len(text))]
-    return np.array([gram_hashes(codes[:size], size)[0] for size in sizes], np.uint64).view(np.int64)
+def prints_of(text: str, gram: int, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and positions of the prints of ``text``: its winnowed ones, or all of them where it is short."""
+    if len(text) >= 2 * (gram + window - 1) or not text:
+        return winnow(text, gram, window)
+    codes = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
+    # The greatest power of two that fits into half of the text, and the one below for texts that lost a half.
+    fitting = 1 << max(1, min(gram, len(text) // 2)).bit_length() - 1
+    sizes = {fitting, max(1, fitting // 2), *([gram] if len(text) >= gram else [])}
+    found = [gram_hashes(codes, size) for size in sorted(sizes)]
+    return np.concatenate(found).view(np.int64), np.concatenate([np.arange(len(f)) for f in found])
+
+
+def fingerprint(hashes: np.ndarray, positions: np.ndarray) -> str:
+    """A short name for the prints of a text: the SHA-256 of their hashes and positions in order."""
+    return hashlib.sha256(hashes.tobytes() + positions.astype(np.int64).tobytes()).hexdigest()
 
 
-def all_prints(text: str, gram: int, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and positions of the openings of ``text``, all at 0, and then of its winnowed prints."""
-    first, (hashes, positions) = openings(text, gram), winnow(text, gram, window)
-    return np.concatenate([first, hashes]), np.concatenate([np.zeros(len(first), np.int64), positions])
+def likeness(a: np.ndarray, b: np.ndarray) -> float:
+    """Shared hashes over all distinct hashes of two texts, 0 to 1; 1 for two empty texts."""
+    a, b = np.unique(a), np.unique(b)
+    together = np.sort(np.concatenate([a, b]))
+    shared = int(np.count_nonzero(together[1:] == together[:-1]))
+    return shared / (len(together) - shared) if len(together) else 1.0
 
 
-def add_prints(
-    df: DataFrame, prints: dict[str, str], gram: int = 30, window: int = 71
-) -> DataFrame:
+def add_prints(df: DataFrame, prints: dict[str, str], gram: int = 30, window: int = 71) -> DataFrame:
     """``df`` with a column of prints for each text column named in ``prints`` (new name: text column).
 
     A column of prints is a struct of two arrays, hashes and positions (in
     code points). Equal texts have equal prints; NULL and empty texts have
     none. With the defaults, shared passages of 100 characters always leave a
     common print, and with 8 and 16 those of 23, at the price of more prints and
-    more chance matches. Texts that begin alike always have one. Other columns stay as they are, whatever their names; a
+    more chance matches. Other columns stay as they are, whatever their names; a
     column that has a new one's name is replaced. An empty table stays empty.
     """
     ship_package(df.sparkSession)
@@ -117,7 +129,7 @@ def add_prints(
 
     @F.arrow_udf(kind)
     def find(texts: pa.Array) -> pa.Array:
-        found = [all_prints(t.as_py() or "", gram, window) for t in texts]
+        found = [prints_of(t.as_py() or "", gram, window) for t in texts]
         starts = pa.array(np.concatenate([[0], np.cumsum([len(h) for h, _ in found], dtype=np.int64)]), pa.int32())
         columns = [np.concatenate([f[i] for f in found]) if found else np.zeros(0, np.int64) for i in (0, 1)]
         return pa.StructArray.from_arrays([pa.ListArray.from_arrays(starts, pa.array(c)) for c in columns], ["hashes", "positions"])
@@ -125,16 +137,27 @@ def add_prints(
     return df.withColumns({name: find(F.col(text).cast("string")) for name, text in prints.items()})
 
 
-def likeness(a: Column | str, b: Column | str) -> Column:
-    """Shared hashes over all distinct hashes of two columns of prints, 0 to 1; 1 for two empty texts."""
-    a, b = (F.col(c) if isinstance(c, str) else c for c in (a, b))
-    shared = F.size(F.array_intersect(a["hashes"], b["hashes"]))
-    total = F.size(F.array_union(a["hashes"], b["hashes"]))
-    return F.when(total == 0, F.lit(1.0)).otherwise(shared / total)
+def compare_texts(df: DataFrame, name: str, text: str, others: list[str], gram: int = 30, window: int = 71) -> DataFrame:
+    """``df`` with a column ``name`` that compares the column ``text`` with each of ``others`` by their prints.
 
+    It is a struct of ``fingerprint``, a string that equal texts share, and
+    ``others``, an array of structs of ``fingerprint`` and ``likeness`` (0 to 1) in
+    the order given. Prints are made, compared and dropped text by text, so
+    long texts cost no more memory than their own. Odd rows are treated as in
+    :func:`add_prints`.
+    """
+    ship_package(df.sparkSession)
 
-def fingerprint(prints: Column | str) -> Column:
-    """A short name for a column of prints: the SHA-256 of its hashes and positions in order."""
-    prints = F.col(prints) if isinstance(prints, str) else prints
-    whole = [F.concat_ws(",", prints[part].cast("array<string>")) for part in ("hashes", "positions")]
-    return F.sha2(F.concat_ws(";", *whole), 256)
+    @F.arrow_udf("fingerprint string, others array<struct<fingerprint: string, likeness: double>>")
+    def compare(*texts: pa.Array) -> pa.Array:
+        own, names, near = [], [], []
+        for i in range(len(texts[0])):
+            mine, *rest = (prints_of(column[i].as_py() or "", gram, window) for column in texts)
+            own.append(fingerprint(*mine))
+            names += [fingerprint(*other) for other in rest]
+            near += [likeness(mine[0], other[0]) for other in rest]
+        starts = pa.array(range(0, len(names) + 1, len(others)), pa.int32())
+        pairs = pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(near, pa.float64())], ["fingerprint", "likeness"])
+        return pa.StructArray.from_arrays([pa.array(own, pa.string()), pa.ListArray.from_arrays(starts, pairs)], ["fingerprint", "others"])
+
+    return df.withColumn(name, compare(*[F.col(c).cast("string") for c in (text, *others)]))

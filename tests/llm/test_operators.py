@@ -278,8 +278,10 @@ def test_winnowing_keeps_the_smallest_of_each_window(docs, spark):
         window = hashes[i : i + 20]
         expected.add(i + max(j for j, h in enumerate(window) if h == min(window)))
     assert winnowing.winnow(text, 10, 20)[1].tolist() == sorted(expected)
-    found = winnowing.add_prints(docs.withColumn("other", F.lit(TEXTS[1])), {"start": "text", "b": "other"})
-    rows = by_id(found.select("doc_id", winnowing.likeness("start", "b").alias("near"), winnowing.fingerprint("start").alias("f")).collect())
+    prints = winnowing.add_prints(docs, {"start": "text"}).where("doc_id = 4").first()["start"]
+    assert prints["hashes"] == winnowing.prints_of(TEXTS[4], 30, 71)[0].tolist() and len(prints["positions"]) == len(prints["hashes"])
+    found = winnowing.compare_texts(docs.withColumn("other", F.lit(TEXTS[1])), "start", "text", ["other"])
+    rows = by_id(found.select("doc_id", F.col("start.others")[0]["likeness"].alias("near"), F.col("start.fingerprint").alias("f")).collect())
     assert rows[1][0]["near"] == rows[2][0]["near"] == 1.0 and rows[4][0]["near"] == 0.0 and 0.2 < rows[3][0]["near"] < 0.9
     assert rows[1][0]["f"] == rows[2][0]["f"] != rows[3][0]["f"] and rows[5][0]["f"] == rows[6][0]["f"]
     shared = prose(9, 40)[:100]
@@ -287,15 +289,16 @@ def test_winnowing_keeps_the_smallest_of_each_window(docs, spark):
     assert set(a) & set(b)
 
 
-def test_short_texts_resemble_their_edits(spark):
-    rows = []
-    for size in range(2, 200):
-        text, half = prose(size, 60)[:size], size // 2
-        rows.append((size, text, text[: size - half] + "XYZ 0123456789 " * 9))
-    frame = spark.createDataFrame(rows, "size int, text string, edited string").withColumn("edited", F.expr("left(edited, size)"))
-    for gram, window in ((8, 16), (30, 71)):
-        found = winnowing.add_prints(frame, {"a": "text", "b": "edited"}, gram, window)
-        assert found.where(winnowing.likeness("a", "b") == 0).count() == 0
+def test_short_texts_resemble_what_has_half_of_them():
+    near = lambda a, b, sizes: winnowing.likeness(*(winnowing.prints_of(t, *sizes)[0] for t in (a, b)))
+    for sizes in ((8, 16), (30, 71)):
+        for n in range(2, 2 * sum(sizes) + 20):
+            text, half = prose(n, 99)[:n], n // 2
+            for filler in ("", "XYZ 0123456789 " * 20):
+                assert near(text, text[: n - half] + filler[:half], sizes) > 0
+                assert near(text, filler[:half] + text[half:], sizes) > 0
+            assert near(text, text, sizes) == 1.0
+        assert near("storehouse", "sea", sizes) == 0.0
     # A passage of 23 characters is found wherever it stands.
     for seed in range(50):
         shared = prose(seed, 9)[:23]
