@@ -28,9 +28,10 @@ from stockflow.session import load_table, ship_package
 
 MARK = "▁"
 _LETTERS = "".join(c for c in map(chr, range(0x250)) if c.isalpha())
-_CACHE_BYTES = 80_000_000  # for words and their ids in one Python worker
+_CACHE_BYTES = 200_000_000  # for words and their ids in one Python worker
 _ENTRY_BYTES = 250  # what a cached word takes beside its characters and ids
 _LONGEST_CACHED = 40  # longer words, such as whole sentences without spaces, hardly come back
+_CONTEXT, _CONTEXTS = 3, 100_000  # pieces are remembered for so many last characters, and so many of those
 _SLICE_BYTES = 1_000_000  # of text or ids, encoded or decoded at a time
 _UNKNOWN_PENALTY = 10.0  # an unknown character costs this much more than the dearest piece
 
@@ -61,6 +62,8 @@ class PieceCodec:
         self.split = self._borders()
         self.known: dict[str, bytes] = {}
         self.held = 0
+        self.near: dict[str, tuple[list[tuple[int, float, int]], bool]] = {}
+        self.sizes = {i: len(name) for name, (_, i) in self.scores.items()}
         self.texts = [b""] * len(ids)
         for byte, i in self.bytes.items():
             self.texts[i] = bytes([byte])
@@ -77,10 +80,24 @@ class PieceCodec:
             kinds = [f"[{_LETTERS}]+", f"[^{_LETTERS}{MARK}{alone}]+"]
         return re.compile("|".join([*([f"[{alone}]"] if alone else []), *[f"{MARK}*{kind}" for kind in kinds], f"{MARK}+"]))
 
+    def _ending(self, context: str) -> tuple[list[tuple[int, float, int]], bool]:
+        """The pieces that ``context`` ends with, as size, score and id, and whether a longer one may reach beyond it."""
+        found = []
+        for size in range(1, len(context) + 1):
+            score, piece = self.endings.get(context[-size:], (0.0, None))
+            if piece is None:
+                break
+            if piece >= 0:
+                found.append((size, score, piece))
+        self.near[context] = found, piece is not None and len(context) == _CONTEXT
+        return self.near[context]
+
     def segment(self, words: Iterable[str]):
         """Yield each word, in sorted order, with its ids; equal sums go to the longest last piece."""
-        get, unknown = self.endings.get, self.unknown
-        before, best, back = "", [0.0], [(0, -1)]
+        get, near, unknown, sizes = self.endings.get, self.near.get, self.unknown, self.sizes
+        if len(self.near) > _CONTEXTS:
+            self.near.clear()
+        before, best, back = "", [0.0], [-1]
         for word in sorted(words):
             shared = 0
             for old, new in zip(before, word):
@@ -90,24 +107,31 @@ class PieceCodec:
             del best[shared + 1 :], back[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
                 # An unknown character stands for itself; a piece of one character is always better.
-                top, way = best[end - 1] + unknown, (end - 1, -1)
-                for start in range(end - 1, -1, -1):
-                    found = get(word[start:end])
-                    if found is None:
+                top, last = best[end - 1] + unknown, -1
+                context = word[max(0, end - _CONTEXT) : end]
+                found, longer = near(context) or self._ending(context)
+                for size, score, piece in found:
+                    score += best[end - size]
+                    if score >= top:
+                        top, last = score, piece
+                for start in range(end - _CONTEXT - 1, -1, -1) if longer else ():
+                    way = get(word[start:end])
+                    if way is None:
                         break  # no longer piece ends here either
-                    score = best[start] + found[0]
+                    score = best[start] + way[0]
                     if score >= top:
-                        top, way = score, (start, found[1])
+                        top, last = score, way[1]
                 best.append(top)
-                back.append(way)
+                back.append(last)
             ids, end = [], len(word)
             while end:
-                start, piece = back[end]
+                piece = back[end]
                 if piece >= 0:
                     ids.append(piece)
+                    end -= sizes[piece]
                 else:
-                    ids += [self.bytes[b] for b in reversed(word[start:end].encode())]
-                end = start
+                    ids += [self.bytes[b] for b in reversed(word[end - 1].encode())]
+                    end -= 1
             ids.reverse()
             yield word, ids
             before = word
@@ -117,20 +141,21 @@ class PieceCodec:
         split = [self.split.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
         known = self.known
         new = {word: struct.pack(f"<{len(ids)}I", *ids) for word, ids in self.segment(set().union(*split).difference(known))}
-        found = [b"".join([known[w] if w in known else new[w] for w in words]) for words in split]
-        kept = {word: ids for word, ids in new.items() if len(word) <= _LONGEST_CACHED}
-        size = sum([4 * len(word) + len(ids) + _ENTRY_BYTES for word, ids in kept.items()])
-        if self.held + size > _CACHE_BYTES:
+        known.update(new)
+        found = [b"".join(map(known.__getitem__, words)) for words in split]
+        for word, ids in new.items():
+            if len(word) > _LONGEST_CACHED:
+                del known[word]
+            else:
+                self.held += 2 * len(word) + len(ids) + _ENTRY_BYTES
+        if self.held > _CACHE_BYTES:
             known.clear()
             self.held = 0
-        if size <= _CACHE_BYTES:
-            known.update(kept)
-            self.held += size
         return found
 
     def decode(self, ids: bytes) -> str:
         """The text of ``ids``, without the space that encoding puts first."""
-        text = b"".join([self.texts[i] for i in np.frombuffer(ids, "<u4").tolist()]).decode("utf-8", "replace")
+        text = b"".join(map(self.texts.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
         return text[1:] if text.startswith(" ") else text
 
 
