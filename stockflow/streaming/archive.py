@@ -4,6 +4,10 @@ The archive is written by Spark's file sink, whose commit log
 (``_spark_metadata``) makes each micro-batch appear exactly once; a restart on
 the same checkpoint resumes after the last committed batch. Readers must read
 the archive root so that only committed files are seen.
+
+Each entry of that log lists the whole archive, not only the files of its batch.
+So the newest one alone tells what the archive holds, and ``compaction`` can swap
+files by replacing it. The log stays short as long as files are merged from time to time.
 """
 
 from __future__ import annotations
@@ -20,6 +24,29 @@ from stockflow.sources.messages import MESSAGE_ID, decode_values
 # so late rows are still written.
 EVENT_WATERMARK = "15 minutes"
 PARTITION_COLUMNS = ("event_date", "event_type")
+_LOG_INTERVAL = "spark.sql.streaming.fileSink.log.compactInterval"
+
+
+def log_folder(archive_root: str) -> str:
+    """Where the file sink keeps the log of an archive."""
+    return f"{archive_root.rstrip('/')}/_spark_metadata"
+
+
+def newest_log_entry(spark: SparkSession, archive_root: str) -> tuple[int, bool, str] | None:
+    """Number and text of the newest log entry, and whether it lists the whole archive; None without a log."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(log_folder(archive_root))
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+    numbered = [(int(n.split(".")[0]), n.endswith(".compact"), n) for n in names if n.removesuffix(".compact").isdigit()]
+    if not numbered:
+        return None
+    number, whole, name = max(numbered)
+    stream = fs.open(jvm.org.apache.hadoop.fs.Path(folder, name))
+    try:
+        return number, whole, jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
 
 
 def decode_stream(messages: DataFrame, deduplicate: bool = False, watermark: bool = True) -> DataFrame:
@@ -61,7 +88,14 @@ def archive_events(events: DataFrame, archive_root: str, checkpoint: str, **trig
     )
     if trigger:
         writer = writer.trigger(**trigger)
-    return writer.start()
+    spark = events.sparkSession
+    before, newest = spark.conf.get(_LOG_INTERVAL), newest_log_entry(spark, archive_root)
+    if newest is None or newest[1]:  # a log that was begun with another interval has to keep it
+        spark.conf.set(_LOG_INTERVAL, "1")
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(_LOG_INTERVAL, before)
 
 
 def ingest_messages(
