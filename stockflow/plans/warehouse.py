@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.operators import dashboard as d
 from stockflow.operators import events as ev
-from stockflow.operators import ledger
+from stockflow.operators import ledger, lookups
 from stockflow.operators import metrics as m
 from stockflow.operators import orders as orders_ops
 from stockflow.operators import quality as q
@@ -109,6 +109,11 @@ def with_atp(spark: SparkSession, root: str) -> DataFrame:
     return ev.with_atp(load_table(spark, root, "inventory_snapshots"))
 
 
+def backorder_alternatives(spark: SparkSession, root: str) -> DataFrame:
+    """Every backorder with the other active FCs that had enough stock then: their number and the best of them."""
+    return lookups.backorder_alternatives(event_log(spark, root), load_table(spark, root, "fulfillment_centers"))
+
+
 # Reporting instant of the registered dashboard views; callers pass their own.
 REPORT_AS_OF = "2026-03-08T18:00:00Z"
 
