@@ -16,7 +16,7 @@ from stockflow.operators import ledger, lookups
 from stockflow.operators import metrics as m
 from stockflow.operators import orders as orders_ops
 from stockflow.operators import quality as q
-from stockflow.operators import spells
+from stockflow.operators import risk, spells
 from stockflow.session import load_table
 from stockflow.sources import jsonl
 from stockflow.sources import messages as msg
@@ -114,6 +114,11 @@ def backorder_alternatives(spark: SparkSession, root: str) -> DataFrame:
     return lookups.backorder_alternatives(event_log(spark, root), load_table(spark, root, "fulfillment_centers"))
 
 
+def late_allocation_risk(spark: SparkSession, root: str, cutoff: str = "2026-03-08T00:00:00Z") -> DataFrame:
+    """Order lines created from ``cutoff`` on with the chance that each isn't allocated within ten minutes."""
+    return risk.late_allocation_risk(event_log(spark, root), cutoff)
+
+
 # Reporting instant of the registered dashboard views; callers pass their own.
 REPORT_AS_OF = "2026-03-08T18:00:00Z"
 
