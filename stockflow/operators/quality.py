@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.operators.events import EVENTS_CTE
+from stockflow.operators.events import EVENTS_CTE, event_time_sql, normalize_events
 from stockflow.schema import (
     ALLOCATED,
     BACKORDERED,
     EVENT_COLUMNS,
     EVENT_KINDS,
     INVENTORY_ADJUSTMENT,
+    NORMALIZED_EVENT_COLUMNS,
     ORDER_CREATED,
     STOCK_UPDATE,
 )
@@ -30,6 +31,27 @@ def unknown_fc_events(events: DataFrame, fulfillment_centers: DataFrame) -> Data
     )
 
 
+def clean_events(events: DataFrame, fulfillment_centers: DataFrame) -> DataFrame:
+    """The event log in one spelling, each event once, with the ``problem`` that makes a row unusable (NULL for none).
+
+    Kinds and ids lose the spaces around them and are upper-cased, an empty order id becomes NULL, and the
+    region is that of the FC table. The first problem that applies is named: ``unknown_kind``, ``bad_time`` or ``unknown_fc``.
+    """
+    plain = lambda c: F.upper(F.trim(c)).alias(c)
+    ids = {"event_type": plain("event_type"), "sku_id": plain("sku_id"), "fc_id": plain("fc_id")}
+    ids["order_id"] = F.nullif(F.upper(F.trim("order_id")), F.lit("")).alias("order_id")
+    other = [c for c in EVENT_COLUMNS if c not in ids and c != "region"]
+    once = events.select(*ids.values(), *other).distinct()
+    fcs = _fc_lookup(fulfillment_centers).withColumn("_known", F.lit(True))
+    found = normalize_events(once.join(fcs, "fc_id", "left"))
+    problem = (
+        F.when(~F.coalesce(F.col("event_type").isin(*EVENT_KINDS), F.lit(False)), F.lit("unknown_kind"))
+        .when(F.col("event_time").isNull(), F.lit("bad_time"))
+        .when(F.col("_known").isNull(), F.lit("unknown_fc"))
+    )
+    return found.select(*NORMALIZED_EVENT_COLUMNS, problem.alias("problem"))
+
+
 def region_mismatch_events(events: DataFrame, fulfillment_centers: DataFrame) -> DataFrame:
     """Events at a known FC whose copied region is NULL or differs (case-sensitively) from the FC's."""
     fcs = _fc_lookup(fulfillment_centers).withColumnRenamed("region", "expected_region")
@@ -105,3 +127,17 @@ WHERE event_date IS NOT NULL
   AND event_type IN ('STOCK_UPDATE', 'ORDER_CREATED', 'ALLOCATED', 'BACKORDERED', 'INVENTORY_ADJUSTMENT')
 GROUP BY fc_id, event_date
 """
+
+CLEAN_EVENTS_SQL = f"""
+WITH c AS (
+  SELECT DISTINCT upper(trim(event_type, ' ')) AS event_type, event_ts, upper(trim(sku_id, ' ')) AS sku_id,
+         upper(trim(fc_id, ' ')) AS fc_id, nullif(upper(trim(order_id, ' ')), '') AS order_id, qty, available_qty,
+         allocated_qty, atp_qty, inventory_snapshot_id, reason, {event_time_sql("event_ts")} AS event_time
+  FROM inventory_events)
+SELECT event_type, event_ts, sku_id, fc_id, f.region, order_id, qty, available_qty, allocated_qty, atp_qty,
+       inventory_snapshot_id, reason, event_time, event_time::DATE AS event_date,
+       CASE WHEN event_type NOT IN ('STOCK_UPDATE', 'ORDER_CREATED', 'ALLOCATED', 'BACKORDERED', 'INVENTORY_ADJUSTMENT')
+            THEN 'unknown_kind'
+            WHEN event_time IS NULL THEN 'bad_time' WHEN f.fc_id IS NULL THEN 'unknown_fc' END AS problem
+FROM c LEFT JOIN fulfillment_centers f USING (fc_id)
+"""

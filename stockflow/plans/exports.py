@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from stockflow.operators import events as ev
 from stockflow.operators import metrics as m
+from stockflow.operators import quality as q
 from stockflow.plans.warehouse import event_log
 from stockflow.session import load_table, new_work_dir
 from stockflow.sources import jsonl
@@ -41,6 +42,19 @@ def snapshot_load_validation(spark: SparkSession, root: str) -> DataFrame:
     return clean.unionByName(spark.read.parquet(f"{base}/quarantine"))
 
 
+def write_clean_events(events: DataFrame, fulfillment_centers: DataFrame, path: str) -> None:
+    """Write the cleaned log under ``path`` in one pass: usable rows to ``table=clean``, the others to ``table=quarantine``."""
+    table = F.when(F.col("problem").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    q.clean_events(events, fulfillment_centers).withColumn("table", table).write.partitionBy("table").parquet(path)
+
+
+def clean_event_log(spark: SparkSession, root: str) -> DataFrame:
+    """Clean the event log, write usable rows and those with a problem to tables of their own, and return both together."""
+    path = new_work_dir(spark, "clean-events")
+    write_clean_events(load_table(spark, root, "inventory_events"), load_table(spark, root, "fulfillment_centers"), path)
+    return spark.read.parquet(path).drop("table")
+
+
 def _stored_lookup(spark: SparkSession, root: str, table: str, public_name: str, limit: int) -> DataFrame:
     """Write one metric table under a fresh folder and serve a lookup from the stored copy."""
     metrics_root = new_work_dir(spark, "metric-tables")

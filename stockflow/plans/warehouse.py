@@ -16,7 +16,7 @@ from stockflow.operators import ledger, lookups
 from stockflow.operators import metrics as m
 from stockflow.operators import orders as orders_ops
 from stockflow.operators import quality as q
-from stockflow.operators import risk, spells
+from stockflow.operators import replenishment, risk, spells
 from stockflow.session import load_table
 from stockflow.sources import jsonl
 from stockflow.sources import messages as msg
@@ -114,6 +114,16 @@ def backorder_alternatives(spark: SparkSession, root: str) -> DataFrame:
     return lookups.backorder_alternatives(event_log(spark, root), load_table(spark, root, "fulfillment_centers"))
 
 
+def days_of_cover(spark: SparkSession, root: str, as_of: str = "2026-03-09T00:00:00Z", window: str = "7 days") -> DataFrame:
+    """Days until each SKU runs out at each FC, from its stock and the orders of the ``window`` before ``as_of``."""
+    return replenishment.days_of_cover(event_log(spark, root), as_of, window)
+
+
+def stock_transfer_plan(spark: SparkSession, root: str, as_of: str = "2026-03-09T00:00:00Z", window: str = "7 days") -> DataFrame:
+    """Per SKU, what FCs with more stock than a ``window`` of orders send to those with less."""
+    return replenishment.stock_transfer_plan(event_log(spark, root), load_table(spark, root, "fulfillment_centers"), as_of, window)
+
+
 def late_allocation_risk(spark: SparkSession, root: str, cutoff: str = "2026-03-08T00:00:00Z") -> DataFrame:
     """Order lines created from ``cutoff`` on with the chance that each isn't allocated within ten minutes."""
     return risk.late_allocation_risk(event_log(spark, root), cutoff)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DateType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import ArrayType, DateType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from stockflow.functions import iso_utc_text, parse_event_time
 from stockflow.operators.events import event_time_sql, normalize_events
@@ -13,6 +13,9 @@ from stockflow.schema import EVENT_COLUMNS, EVENT_SCHEMA, NORMALIZED_EVENT_COLUM
 _BLANK = r"^\s*$"
 # The integer fields read as text, to tell a JSON integer from other values.
 _QUANTITY_TEXT_SCHEMA = StructType([StructField(c, StringType(), True) for c in QUANTITY_COLUMNS])
+# Integers of up to 64 bits parse here whatever the range of the field; quoted digits don't.
+_QUANTITY_LONG_SCHEMA = StructType([StructField(c, LongType(), True) for c in QUANTITY_COLUMNS])
+_MARKER = "_end_of_line_"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -30,12 +33,13 @@ def parse_event_json(text: Column | str) -> Column:
     fields are kept. Text that is not exactly one JSON object gives NULL.
 
     Spark's parser stops at the end of the first value and ignores what
-    follows. Inside brackets all of the text has to parse, and a second value
-    shows as a second element.
+    follows. So the text is parsed as the first element of an array that closes with a
+    marker of our own: only a single value lets the marker come second.
     """
     c = F.col(text) if isinstance(text, str) else text
-    found = F.from_json(F.concat(F.lit("["), c, F.lit("]")), ArrayType(EVENT_SCHEMA), _STRICT)
-    return F.when((F.size(found) == 1) & c.rlike(r"\}\s*\z"), found[0])
+    closed = F.concat(F.lit("["), c, F.lit(f',{{"{_MARKER}":1}}]'))
+    found = F.from_json(closed, ArrayType(StructType([*EVENT_SCHEMA.fields, StructField(_MARKER, IntegerType())])), _STRICT)
+    return F.when((F.size(found) == 2) & (found[1][_MARKER] == 1), found[0].dropFields(_MARKER))
 
 
 def parse_lines(lines: DataFrame, text_col: str, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -74,11 +78,15 @@ def event_line_errors(lines: DataFrame) -> DataFrame:
         text.rlike(_BLANK).alias("_blank"),
         parse_event_json(text).alias("_e"),
         F.from_json(text, _QUANTITY_TEXT_SCHEMA).alias("_typed"),
+        F.from_json(text, _QUANTITY_LONG_SCHEMA).alias("_long"),
+        text.alias("_text"),
     )
     is_object = F.col("_e").isNotNull()
     type_error = F.lit(False)
     for c in QUANTITY_COLUMNS:
-        type_error = type_error | (F.col(f"_typed.{c}").isNotNull() & F.col(f"_e.{c}").isNull())
+        # Integers beyond 64 bits are told from quoted digits by the text itself.
+        huge = F.col(f"_typed.{c}").rlike(r"^-?\d{19,}$") & F.col("_text").rlike(rf'"{c}"\s*:\s*-?\d')
+        type_error = type_error | (F.col(f"_typed.{c}").isNotNull() & F.col(f"_long.{c}").isNull() & ~huge)
     classified = parsed.select(
         "source_file",
         "_blank",

@@ -16,6 +16,9 @@ BROKEN = [
     GOOD + "\t" + GOOD,
     GOOD + ",",
     GOOD + "," + GOOD,
+    GOOD + "] }",
+    GOOD + '],[{"qty":2}',
+    GOOD + ',[{"qty":2}',
     GOOD.replace('"', "'"),
     GOOD[:-1],
     "[" + GOOD + "]",
@@ -42,6 +45,14 @@ def test_only_whole_json_objects_are_events(spark):
     assert messages.decode_values(topic).where("event_type is not null").count() == 3
 
 
+def test_only_values_that_are_no_integers_are_type_errors(spark):
+    fine = ["3", "-7", "null", "3000000000", "99999999999999999999999", " -12345678901234567890 "]
+    wrong = ['"7"', "1.5", "true", '"99999999999999999999999"', "[1]"]
+    rows = [(f"{kind} {i}", i, f'{{"sku_id": "a", "qty": {value}}}') for kind, values in (("fine", fine), ("wrong", wrong)) for i, value in enumerate(values)]
+    found = jsonl.event_line_errors(spark.createDataFrame(rows, "source_file string, line_no long, line_text string")).collect()
+    assert {r["source_file"]: r["type_error_lines"] for r in found} == {name: int(name.startswith("wrong")) for name, *_ in rows}
+
+
 def test_a_time_must_end_where_its_text_ends(spark):
     texts = ["2026-03-04T08:15:00", "2026-03-04T08:15:00\n", "2026-03-04T08:15:00Z\r"]
     frame = spark.createDataFrame([(t,) for t in texts], "t string")
