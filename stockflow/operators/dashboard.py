@@ -14,7 +14,8 @@ from stockflow.functions import bucket_bounds, half_up_rate, in_window, instant,
 from stockflow.operators.events import EVENTS_CTE, of_kind, stock_out_rows
 from stockflow.operators.metrics import lag_eligible, order_allocation_pairs
 from stockflow.operators.ranking import ranked, sort_columns
-from stockflow.schema import ALLOCATED, BACKORDERED, ORDER_CREATED
+from stockflow.schema import ALLOCATED, BACKORDERED, GROUP_KEY, ORDER_CREATED
+from stockflow.session import new_work_dir
 
 # Headline defaults: a 15-minute window, a 24-hour day, a 10-minute lag target.
 WINDOW = "15 minutes"
@@ -46,24 +47,30 @@ def scope(
     return events.where(cond)
 
 
+def orders_in_window(events: DataFrame, as_of, window) -> DataFrame:
+    """Order lines created in the trailing window, with what pairing needs of them."""
+    created = in_window("event_time", as_of, window) & text_time_prefilter("event_ts", as_of, window)
+    orders = events.where(F.col("event_type").isin(ORDER_CREATED) & created)
+    return orders.select("event_type", "order_id", *GROUP_KEY, "qty", "atp_qty", "event_time")
+
+
 def pairs_as_of(events: DataFrame, as_of, window=None) -> DataFrame:
     """Order/allocation pairs as the log stood at ``as_of``: later or untimed allocations are dropped first.
 
     With ``window``, only orders created in the trailing window are paired, and
     both sides carry a text prefilter on ``event_ts`` that reaches the scan.
-    Allocations are first cut to the orders in the window: those are few, so
-    Spark can broadcast their ids, which it can't do for the outer join.
+    Those orders are few and are stored first, so Spark knows their real size when it plans the joins,
+    rather than a guess from the size of the log. It then sends their ids to where the
+    allocations are read, and allocations of other orders are never shuffled.
     """
     allocs = of_kind(events, ALLOCATED).where(
         (F.col("event_time") <= instant(as_of)) & text_time_prefilter("event_ts", as_of)
     )
     if window is not None:
-        events = events.where(
-            F.col("event_type").isin(ORDER_CREATED)
-            & in_window("event_time", as_of, window)
-            & text_time_prefilter("event_ts", as_of, window)
-        )
-        allocs = allocs.join(events.select("order_id"), "order_id", "left_semi")
+        path = new_work_dir(events.sparkSession, "orders-in-window")
+        orders_in_window(events, as_of, window).write.parquet(path)
+        events = events.sparkSession.read.parquet(path)
+        allocs = allocs.join(events.where("order_id is not null").select("order_id"), "order_id", "left_semi")
     return order_allocation_pairs(events, allocs)
 
 

@@ -16,7 +16,7 @@ from stockflow.plans.warehouse import event_log
 from stockflow.session import load_table, new_work_dir
 from stockflow.sources import jsonl
 from stockflow.sources import snapshots as snap
-from stockflow.sources.metric_tables import lookup, write_metric_table
+from stockflow.sources.metric_tables import lookup, write_metric_set
 
 
 def events_jsonl_export(spark: SparkSession, root: str) -> DataFrame:
@@ -66,7 +66,7 @@ def _stored_lookup(spark: SparkSession, root: str, table: str, public_name: str,
         "allocation_success_5m": lambda: m.allocation_success_5m(events),
         "allocation_lag": lambda: m.allocation_lag(events, ordered=False),
     }
-    write_metric_table(frames[table](), metrics_root, table)
+    write_metric_set(spark, metrics_root, {table: frames[table]()})
     return lookup(spark, metrics_root, public_name, limit)
 
 

@@ -15,27 +15,22 @@ from pyspark.sql import DataFrame, SparkSession
 from stockflow.operators.metrics import location_metrics, order_allocation_pairs
 from stockflow.session import new_work_dir
 from stockflow.sources.jsonl import read_jsonl
-from stockflow.sources.metric_tables import METRIC_TABLES, metric_frames, write_metric_table
+from stockflow.sources.metric_tables import METRIC_TABLES, metric_frames, write_metric_set
 from stockflow.streaming.archive import read_archive
 
 
 def write_metric_tables(spark: SparkSession, events: DataFrame, output_root: str) -> DataFrame:
-    """Replace the five metric tables under ``output_root`` from normalized ``events``.
+    """Replace the five metric tables under ``output_root`` from normalized ``events``, all at once.
 
     ``events`` is read twice, so it should be a stored table.
     Returns one row per table with the number of rows written (0 for an empty
     table, which is still written).
     """
-    root = output_root.rstrip("/")
     work = new_work_dir(spark, "metric-tables")
     order_allocation_pairs(events).write.parquet(f"{work}/pairs")
     location_metrics(events).write.parquet(f"{work}/locations")
     frames = metric_frames(events, spark.read.parquet(f"{work}/pairs"), spark.read.parquet(f"{work}/locations"))
-    counts = []
-    for name in METRIC_TABLES:
-        path = write_metric_table(frames[name], root, name)
-        counts.append((name, spark.read.parquet(path).count()))
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+    return write_metric_set(spark, output_root, {name: frames[name] for name in METRIC_TABLES})
 
 
 def batch_metrics_from_jsonl(spark: SparkSession, jsonl_path: str, output_root: str) -> DataFrame:

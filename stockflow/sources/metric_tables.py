@@ -1,9 +1,17 @@
-"""The five stored metric tables: writing them together and looking them up by public name."""
+"""The five stored metric tables: writing them together and looking them up by public name.
+
+Tables are written as a set. ``<root>/data`` holds the tables of all sets, and ``<root>/v=<number>`` lists where
+those of one set lie. That list is written last and readers go by the newest complete one, so they
+switch to all tables of a set at once, and a run that fails midway leaves the set before it in place.
+Earlier sets stay readable by their number.
+"""
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockflow.operators import metrics as m
 from stockflow.operators.ranking import (
@@ -14,6 +22,7 @@ from stockflow.operators.ranking import (
     sort_columns,
     top_rows,
 )
+from stockflow.streaming.live_tables import committed_versions
 
 METRIC_TABLES = (
     "stock_outs",
@@ -43,25 +52,32 @@ def metric_frames(
     }
 
 
-def write_metric_table(table: DataFrame, root: str, name: str) -> str:
-    """Replace one metric table under ``root``, rows in the table's fixed order."""
-    path = f"{root.rstrip('/')}/{name}"
-    table.orderBy(*sort_columns(name)).write.mode("overwrite").parquet(path)
-    return path
+def write_metric_set(spark: SparkSession, root: str, frames: dict[str, DataFrame]) -> DataFrame:
+    """Write tables as the new set under ``root``, rows in each table's fixed order; returns their names and row counts."""
+    root, counts = root.rstrip("/"), []
+    data = f"{root}/data/{uuid.uuid4().hex[:12]}"
+    for name, table in frames.items():
+        table.orderBy(*sort_columns(name)).write.parquet(f"{data}/{name}")
+        counts.append((name, spark.read.parquet(f"{data}/{name}").count(), f"{data}/{name}"))
+    number = max(committed_versions(spark, root), default=-1) + 1
+    written = spark.createDataFrame(counts, "table_name string, row_count bigint, path string").coalesce(1)
+    written.write.mode("overwrite").parquet(f"{root}/v={number}")
+    return spark.read.parquet(f"{root}/v={number}").select("table_name", "row_count")
 
 
-def read_metric(spark: SparkSession, root: str, public_name: str) -> DataFrame:
-    """Stored metric table for a public name.
+def read_metric(spark: SparkSession, root: str, public_name: str, number: int | None = None) -> DataFrame:
+    """Stored metric table for a public name, from the newest set or the one with ``number``.
 
     An unknown name raises :class:`UnknownMetricError`; a known name whose table
     has not been written raises :class:`MissingMetricTableError`.
     """
-    table = resolve_public_name(public_name)
-    path = f"{root.rstrip('/')}/{table}"
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as exc:
-        raise MissingMetricTableError(f"metric table {table!r} not found under {root}") from exc
+    table, root = resolve_public_name(public_name), root.rstrip("/")
+    sets = committed_versions(spark, root)
+    wanted = number if number is not None else max(sets, default=None)
+    found = spark.read.parquet(f"{root}/v={wanted}").where(F.col("table_name") == table).first() if wanted in sets else None
+    if found is None:
+        raise MissingMetricTableError(f"metric table {table!r} not found under {root}")
+    return spark.read.parquet(found["path"])
 
 
 def lookup(spark: SparkSession, root: str, public_name: str, limit: int = DEFAULT_LIMIT) -> DataFrame:

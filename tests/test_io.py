@@ -12,7 +12,7 @@ from stockflow.operators.events import normalize_events
 from stockflow.operators.ranking import MissingMetricTableError, UnknownMetricError, check_limit
 from stockflow.schema import EVENT_COLUMNS
 from stockflow.sources import jsonl, messages, snapshots
-from stockflow.sources.metric_tables import lookup, read_metric
+from stockflow.sources.metric_tables import lookup, read_metric, write_metric_set
 
 # Made-up JSON lines, several of them broken on purpose.
 LINES = [
@@ -164,6 +164,23 @@ def test_null_or_garbled_message_values_decode_to_all_null_rows(spark):
     assert (got[(1, 8)].order_id, got[(1, 8)].qty) == ("o2", 2)
 
 
+def test_metric_tables_switch_together_and_survive_a_failed_run(spark):
+    root = tempfile.mkdtemp(prefix="metric-sets-")
+    key = "order_sku_id string, order_fc_id string, order_region string"
+    outs = spark.createDataFrame([("a", "f", "r", 2, None), ("b", "f", "r", 5, None)], "sku_id string, fc_id string, region string, stock_out_count long, last_stock_out_time timestamp")
+    lags = spark.createDataFrame([("a", "f", "r", 1, 2.0, 3.0)], f"{key}, allocated_orders long, avg_lag_minutes double, p95_lag_minutes double")
+    first = write_metric_set(spark, root, {"stock_outs": outs, "allocation_lag": lags})
+    assert {tuple(r) for r in first.collect()} == {("stock_outs", 2), ("allocation_lag", 1)}
+    broken = lags.withColumn("avg_lag_minutes", F.raise_error(F.lit("lost")).cast("double"))
+    with pytest.raises(Exception, match="lost"):
+        write_metric_set(spark, root, {"stock_outs": outs.limit(0), "allocation_lag": broken})
+    assert [r["sku_id"] for r in lookup(spark, root, "stock-outs").collect()] == ["b", "a"]
+    write_metric_set(spark, root, {"stock_outs": outs.limit(0), "allocation_lag": lags})
+    assert read_metric(spark, root, "stock-outs").count() == 0 and read_metric(spark, root, "stock-outs", 0).count() == 2
+    with pytest.raises(MissingMetricTableError):
+        read_metric(spark, root, "backorders")
+
+
 def test_metric_rows_export_with_iso_utc_times(spark):
     from stockflow.operators.events import to_event_shape
 

@@ -3,6 +3,7 @@
 import contextlib
 import io
 
+from stockflow.operators import dashboard
 from stockflow.plans import warehouse as w
 
 
@@ -21,9 +22,24 @@ def test_kind_filter_and_pruning_reach_the_scan(spark, sf01):
 
 
 def test_windowed_queries_push_a_text_range_on_event_ts(spark, sf01):
-    plan = _plan(w.success_kpi(spark, sf01))
+    plan = _plan(dashboard.orders_in_window(w.event_log(spark, sf01), w.REPORT_AS_OF, dashboard.DAY))
     assert "GreaterThanOrEqual(event_ts,2026-03-06)" in plan
     assert "LessThan(event_ts,2026-03-10)" in plan
+    assert "LessThan(event_ts,2026-03-10)" in _plan(w.success_kpi(spark, sf01))
+
+
+def test_allocations_outside_the_window_are_never_shuffled(spark, sf01):
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "200000")  # far below the size of the log
+        plans = [_plan(query(spark, sf01)) for query in (w.lag_kpi, w.success_trend, w.lag_distribution)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    for plan in plans:
+        steps = plan.split("\n\n")[0]
+        # The allocations' scan is the last one listed above the ids that are sent to it.
+        before_cut = steps[steps.index("BroadcastHashJoin LeftSemi") :]
+        assert before_cut.count("Exchange") == before_cut.count("BroadcastExchange") == 1
 
 
 def test_positions_push_an_upper_text_bound(spark, sf01):
