@@ -14,6 +14,11 @@ Two rules drive it:
   this is a sequential fold per key. It runs in ``mapInPandas`` over rows
   hash-partitioned by key and sorted within partitions, holding only the
   current key's position in memory; keys are processed in parallel.
+* A key with very many movements would keep one task busy for long. Most of its
+  decisions don't hang on the others, though: an order that fits even if all open
+  ones before it are filled is filled, and one that doesn't fit even if none is
+  is refused. Such orders are settled by sums over chunks of time, in a few rounds
+  that each narrow the bounds of the rest, and only what is still open is folded.
 """
 
 from __future__ import annotations
@@ -46,6 +51,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Length of one scan chunk, in seconds of event time.
 CHUNK_SECONDS = 3600
+# Keys with more movements than this are settled in chunks before the fold.
+HOT_MOVEMENTS = 1_000_000
 
 _KEY = list(POSITION_KEY)
 
@@ -305,7 +312,111 @@ _FOLD_OUTPUT = [
 ]
 
 
-def replay_ledger(events: DataFrame, opening_positions: DataFrame) -> DataFrame:
+def _before(rows: DataFrame, sums: dict[str, Column]) -> DataFrame:
+    """``rows`` (of a key, in order of ``_chunk`` and ``_seq``) with the sum of each of ``sums`` over all rows before."""
+    key, zero = [*_KEY, "_chunk"], F.lit(0).cast("long")
+    inside = Window.partitionBy(*key).orderBy("_seq").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*_KEY).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    totals = rows.groupBy(*key).agg(*[F.sum(v).alias(name) for name, v in sums.items()])
+    carried = totals.select(*key, *[F.coalesce(F.sum(name).over(earlier), zero).alias(f"_{name}") for name in sums])
+    local = rows.withColumns({name: F.coalesce(F.sum(v).over(inside), zero) for name, v in sums.items()})
+    return local.join(carried, key).withColumns({name: F.col(name) + F.col(f"_{name}") for name in sums}).drop(*[f"_{n}" for n in sums])
+
+
+def _fold_open_orders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Decide the orders whose outcome hangs on each other; ``_room`` is what settled orders leave of the stock."""
+    key, taken = None, 0
+    for pdf in batches:
+        filled = []
+        for sku, fc, qty, room in zip(pdf["sku_id"], pdf["fc_id"], pdf["qty"], pdf["_room"], strict=True):
+            if (sku, fc) != key:
+                key, taken = (sku, fc), 0
+            filled.append(qty <= room - taken)
+            taken += qty if filled[-1] else 0
+        yield pdf[["sku_id", "fc_id", "_chunk", "_seq"]].assign(_folded=filled)
+
+
+def replay_in_chunks(
+    events: DataFrame, opening_positions: DataFrame, chunk_seconds: int = CHUNK_SECONDS, rounds: int = 3
+) -> DataFrame:
+    """What :func:`replay_ledger` returns (but for running counts of decisions), with most orders settled without a fold."""
+    kind, qty, zero = F.col("event_type"), F.col("qty").cast("long"), F.lit(0).cast("long")
+    moves = of_kind(events, ORDER_CREATED, INVENTORY_ADJUSTMENT, STOCK_UPDATE).where(F.col("event_time").isNotNull())
+    order = ["event_time", "event_type", "order_id", "qty", "available_qty"]
+    moves = moves.select(*_KEY, *order).withColumns(
+        {
+            "_adj": F.when(kind == INVENTORY_ADJUSTMENT, F.coalesce(qty, zero)).otherwise(zero),
+            "_reset": F.when(kind == STOCK_UPDATE, F.col("available_qty").cast("long")),
+        }
+    )
+    opening = _opening(opening_positions)
+    levels = _levels(moves, opening, [F.col(c).asc_nulls_first() for c in order], chunk_seconds)
+    levels = materialize(levels.select(*_KEY, "_chunk", "_seq", *order, "on_hand_after"))
+
+    orders = levels.where(kind == ORDER_CREATED).join(opening.select(*_KEY, "open_allocated"), _KEY, "left")
+    # An order without a quantity is refused; one of zero or below always fits.
+    orders = orders.withColumns(
+        {"open_allocated": F.coalesce("open_allocated", zero), "_filled": F.when(qty.isNull(), F.lit(False)).when(qty <= 0, F.lit(True))}
+    )
+    sums = {"_settled": F.when(F.col("_filled"), qty), "_open": F.when(F.col("_filled").isNull(), qty)}
+    room = F.col("on_hand_after") - F.col("open_allocated") - F.col("_settled")
+    for _ in range(rounds):
+        sure = F.when(qty <= room - F.col("_open"), F.lit(True)).when(qty > room, F.lit(False))
+        orders = materialize(_before(orders, sums).withColumn("_filled", F.coalesce("_filled", sure)).drop(*sums))
+    left = _before(orders, sums).where("_filled is null").select(*_KEY, "_chunk", "_seq", qty.alias("qty"), room.alias("_room"))
+    folded = left.repartition(*_KEY).sortWithinPartitions(*_KEY, "_chunk", "_seq")
+    folded = folded.mapInPandas(_fold_open_orders, "sku_id string, fc_id string, _chunk long, _seq int, _folded boolean")
+    orders = orders.join(folded, [*_KEY, "_chunk", "_seq"], "left").withColumn("_filled", F.coalesce("_filled", "_folded"))
+    orders = materialize(orders.drop("_folded"))
+
+    own = F.when(F.col("_filled"), qty).otherwise(zero)
+    after = _before(orders, {"_settled": own}).withColumn("allocated_after", F.col("open_allocated") + F.col("_settled") + own)
+    atp = F.greatest(F.col("available_after") - F.col("allocated_after"), zero).alias("atp_after")
+    decided = after.withColumn("available_after", F.col("on_hand_after")).select(
+        F.lit("ORDER").alias("row_kind"),
+        "order_id",
+        *_KEY,
+        F.unix_micros("event_time").alias("order_micros"),
+        "qty",
+        F.when(F.col("_filled"), F.lit(ALLOCATED)).otherwise(F.lit(BACKORDERED)).alias("decision"),
+        "available_after",
+        "allocated_after",
+        atp,
+    )
+    last = levels.groupBy(*_KEY).agg(F.max_by("on_hand_after", F.struct("_chunk", "_seq")).alias("available_after"))
+    counts = orders.groupBy(*_KEY).agg(
+        F.sum(own).alias("_taken"), F.count_if("_filled").alias("orders_allocated"), F.count_if(~F.col("_filled")).alias("orders_backordered")
+    )
+    final = last.join(counts, _KEY, "left").join(opening, _KEY, "left")
+    allocated = F.coalesce("open_allocated", zero) + F.coalesce("_taken", zero)
+    final = final.withColumn("allocated_after", allocated).select(
+        F.lit("FINAL").alias("row_kind"),
+        *_KEY,
+        "available_after",
+        "allocated_after",
+        atp,
+        *[F.coalesce(c, zero).alias(c) for c in ("orders_allocated", "orders_backordered")],
+    )
+    return decided.unionByName(final, allowMissingColumns=True)
+
+
+def replay_ledger(events: DataFrame, opening_positions: DataFrame, hot_movements: int = HOT_MOVEMENTS) -> DataFrame:
+    """Replay all movements; rows of kind ``ORDER`` (decisions) and ``FINAL`` (one per key).
+
+    Keys with more than ``hot_movements`` movements go through :func:`replay_in_chunks`, all others
+    through the fold; both decide alike.
+    """
+    moves = of_kind(events, ORDER_CREATED, INVENTORY_ADJUSTMENT, STOCK_UPDATE)
+    hot = materialize(moves.groupBy(*_KEY).count().where(F.col("count") > hot_movements).select(*_KEY))
+    if hot.isEmpty():
+        return fold_ledger(events, opening_positions)
+    split = lambda df, how: df.join(hot, _KEY, how)
+    folded = fold_ledger(split(events, "left_anti"), split(opening_positions, "left_anti"))
+    chunked = replay_in_chunks(split(events, "left_semi"), split(opening_positions, "left_semi"))
+    return folded.unionByName(chunked, allowMissingColumns=True)
+
+
+def fold_ledger(events: DataFrame, opening_positions: DataFrame) -> DataFrame:
     """Run the allocation fold; rows of kind ``ORDER`` (decisions) and ``FINAL`` (one per key).
 
     Movements are timed ORDER_CREATED, INVENTORY_ADJUSTMENT and STOCK_UPDATE
