@@ -2,7 +2,9 @@
 
 The page with the smallest id among those with equal payloads becomes a
 ``response`` record; the others become ``revisit`` records that refer to it.
-To find out which, only headers are gathered by payload digest, never payloads.
+To find out which, only digests are gathered, never payloads. The pages with copies are then stored
+as a table of their own, which is small where copies are few: Spark sends it to where the pages are read,
+so payloads stay there. Only where it is too large for that do pages move to meet it, once.
 
 Records are text here, so Spark's own text writer stores them, with the two
 line breaks that end a WARC record as line separator. Archives are therefore
@@ -19,11 +21,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.session import load_table, new_work_dir, ship_package
+from stockflow.session import load_table, materialize, new_work_dir, ship_package
 
 _END = "\r\n"
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BATCH_BYTES = 4_000_000
+_ARCHIVE_BYTES = 128 * 1024**2
 _RECORD = (
     "record_id string, record_type string, page_id string, url string, "
     "payload_digest string, refers_to string, payload string"
@@ -38,7 +41,8 @@ def mark_revisits(
     ``original`` is NULL for pages that keep their own payload: the smallest id
     of equal payloads, and all payloads below ``least_bytes``. A NULL payload
     counts as empty. Rows that repeat the smallest id and its payload keep it
-    too. A page with a NULL id refers to others but is never referred to.
+    too. A page with a NULL id refers to others but is never referred to. Other
+    columns are ignored, and an empty table gives no rows.
     """
     payload = F.coalesce(F.col(payload_col).cast("string"), F.lit(""))
     rows = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).cast("string").alias("url"), payload.alias("payload"))
@@ -46,7 +50,9 @@ def mark_revisits(
     large = rows.where(F.octet_length("payload") >= least_bytes)
     first = large.groupBy("payload_digest").agg(F.min("page_id").alias("original"), F.count("*").alias("copies"))
     # Only payloads that occur more than once need to meet their original.
-    first = first.where("copies > 1 and original is not null").drop("copies")
+    path = new_work_dir(pages.sparkSession, "originals")
+    first.where("copies > 1 and original is not null").drop("copies").write.parquet(path)
+    first = pages.sparkSession.read.parquet(path)
     marked = rows.join(first, "payload_digest", "left")
     return marked.withColumn("original", F.when(~F.col("original").eqNullSafe(F.col("page_id")), F.col("original")))
 
@@ -60,7 +66,8 @@ def _header(name: str, value: Column) -> Column:
 def write_archives(marked: DataFrame, path: str, records_per_file: int = 5_000) -> None:
     """Write a record for each row of :func:`mark_revisits` to new archives under ``path``.
 
-    All headers are fresh: record ids belong to this run, the date is now.
+    All headers are fresh: record ids belong to this run, the date is now. An archive is read back whole, so
+    none holds more than about 128 MB, unless a single page does: long payloads go to archives with fewer records.
     """
     run, now = uuid.uuid4().hex, datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
@@ -90,8 +97,13 @@ def write_archives(marked: DataFrame, path: str, records_per_file: int = 5_000)
         F.lit(_END),
         block,
     )
-    writer = marked.select(record.alias("value")).write.option("lineSep", _END * 2)
-    writer.option("maxRecordsPerFile", records_per_file).text(path)
+    size = F.when(copy, 0).otherwise(F.octet_length("payload"))
+    usual = _ARCHIVE_BYTES // records_per_file
+    largest = marked.agg(F.max(size)).first()[0] or 0
+    parts = [(size <= usual, records_per_file), (size > usual, max(1, _ARCHIVE_BYTES // max(1, largest)))]
+    for part, most in parts[: 2 if largest > usual else 1]:
+        writer = marked.where(part).select(record.alias("value")).write.mode("append").option("lineSep", _END * 2)
+        writer.option("maxRecordsPerFile", most).text(path)
 
 
 def parse_archive(data: bytes):
@@ -142,12 +154,15 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """Records with the page, size and digest of the payload that each stands for, its own or its original's."""
-    own = records.withColumn("payload_bytes", F.octet_length("payload").cast("long")).drop("payload")
-    originals = own.where("record_type = 'response'").groupBy(F.col("record_id").alias("refers_to")).agg(
-        F.first("page_id").alias("original_page"), F.first("payload_bytes").alias("original_bytes")
-    )
-    joined = own.join(originals, "refers_to", "left")
-    return joined.withColumn("payload_bytes", F.coalesce("payload_bytes", "original_bytes")).drop("original_bytes")
+    own = materialize(records.withColumn("payload_bytes", F.octet_length("payload").cast("long")).drop("payload"))
+    revisits = own.where("record_type = 'revisit'").drop("payload_bytes")
+    # One row for each payload with copies, stored so that adaptive execution can split the revisits of a frequent one.
+    wanted = revisits.select(F.col("refers_to").alias("record_id")).distinct()
+    originals = own.where("record_type = 'response'").join(wanted, "record_id").groupBy(F.col("record_id").alias("refers_to"))
+    path = new_work_dir(records.sparkSession, "referred-to")
+    originals.agg(F.first("page_id").alias("original_page"), F.first("payload_bytes").alias("payload_bytes")).write.parquet(path)
+    resolved = revisits.join(records.sparkSession.read.parquet(path), "refers_to", "left")
+    return own.where("record_type != 'revisit'").unionByName(resolved, allowMissingColumns=True)
 
 
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:

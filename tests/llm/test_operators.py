@@ -327,6 +327,17 @@ def test_archives_hold_each_payload_once(spark):
     assert warc.read_archives(spark, path).count() == 0
 
 
+def test_archives_are_bounded_in_bytes(spark, monkeypatch):
+    monkeypatch.setattr(warc, "_ARCHIVE_BYTES", 200_000)
+    pages = {i: f"{i} " * (20_000 if i % 10 == 0 else 20) for i in range(60)}
+    frame = spark.createDataFrame([(i, "u", h) for i, h in pages.items()], "page_id long, url string, html string").coalesce(1)
+    path = new_work_dir(spark, "test-archives")
+    warc.write_archives(warc.mark_revisits(frame), path, records_per_file=40)
+    sizes = [r["length"] for r in spark.read.format("binaryFile").load(path).select("length").collect()]
+    assert max(sizes) < 220_000 and len(sizes) < 10
+    assert {r["page_id"]: r["payload"] for r in warc.read_archives(spark, path).collect()} == {str(i): h for i, h in pages.items()}
+
+
 # Made-up credentials; none was ever valid.
 KEY = "Zk3".ljust(40, "q")
 SECRETS = {
