@@ -9,6 +9,7 @@ from stockflow.functions import lag_minutes, utc_date
 from stockflow.operators.events import EVENTS_CTE, of_kind
 from stockflow.operators.metrics import FIRST_ALLOCATION_PAIRS_SQL, first_allocation_pairs
 from stockflow.schema import ALLOCATED, BACKORDERED, ORDER_CREATED
+from stockflow.session import materialize
 
 
 def order_status(events: DataFrame) -> DataFrame:
@@ -38,6 +39,38 @@ def order_status(events: DataFrame) -> DataFrame:
     )
 
 
+def skus_ordered_together(events: DataFrame) -> DataFrame:
+    """Pairs of SKUs that share orders: in how many, how many of those no single FC served, and their lift.
+
+    Lift compares the shared orders with what chance would give: above 1 the two meet more often. Lines are
+    reduced to one row per order, SKU and FC first, so events sent again change nothing.
+    """
+    lines = of_kind(events, ORDER_CREATED).where("order_id != ''").select("order_id", "sku_id", "fc_id").distinct()
+    lines = materialize(lines)
+    side = lambda name: lines.select("order_id", F.col("sku_id").alias(f"sku_{name}"), F.col("fc_id").alias(f"fc_{name}"))
+    met = side("a").join(side("b"), "order_id").where("sku_a < sku_b")
+    shared = met.groupBy("order_id", "sku_a", "sku_b").agg(F.max(F.col("fc_a") == F.col("fc_b")).alias("same_fc"))
+    pairs = shared.groupBy("sku_a", "sku_b").agg(F.count("*").alias("orders_together"), F.count_if(~F.col("same_fc")).alias("orders_split"))
+    orders = lines.select("order_id").distinct().count()
+    by_sku = materialize(lines.select("order_id", "sku_id").distinct().groupBy("sku_id").count())
+    for name in "ab":
+        pairs = pairs.join(by_sku.select(F.col("sku_id").alias(f"sku_{name}"), F.col("count").alias(f"with_{name}")), f"sku_{name}")
+    lift = F.col("orders_together") * F.lit(orders) / (F.col("with_a") * F.col("with_b"))
+    return pairs.select("sku_a", "sku_b", "orders_together", "orders_split", lift.alias("lift"))
+
+
+SKUS_ORDERED_TOGETHER_SQL = """
+WITH l AS (SELECT DISTINCT order_id, sku_id, fc_id FROM inventory_events
+           WHERE event_type = 'ORDER_CREATED' AND order_id <> ''),
+s AS (SELECT sku_id, count(DISTINCT order_id) AS n FROM l GROUP BY sku_id),
+p AS (SELECT order_id, a.sku_id AS sku_a, b.sku_id AS sku_b, bool_or(a.fc_id = b.fc_id) AS same_fc
+      FROM l a JOIN l b USING (order_id) WHERE a.sku_id < b.sku_id GROUP BY ALL)
+SELECT sku_a, sku_b, count(*) AS orders_together, count(*) FILTER (WHERE NOT same_fc) AS orders_split,
+       count(*) * (SELECT count(DISTINCT order_id) FROM l)::DOUBLE / (any_value(a.n) * any_value(b.n)) AS lift
+FROM p JOIN s a ON a.sku_id = sku_a JOIN s b ON b.sku_id = sku_b GROUP BY sku_a, sku_b
+"""
+
+
 def backorders_later_allocated(events: DataFrame) -> DataFrame:
     """Orders allocated strictly after their first backorder, with the minutes it took.
 

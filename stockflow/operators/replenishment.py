@@ -1,4 +1,4 @@
-"""How long stock lasts, and which fulfillment centers can supply which others."""
+"""How long stock lasts, what will be ordered, and which fulfillment centers can supply which others."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from stockflow.functions import in_window, interval_seconds, text_time_prefilter
 from stockflow.operators.events import EVENTS_CTE, of_kind
 from stockflow.operators.ledger import positions
 from stockflow.schema import ORDER_CREATED, POSITION_KEY
+from stockflow.session import materialize
 
 _KEY = list(POSITION_KEY)
 
@@ -55,6 +56,36 @@ def stock_transfer_plan(events: DataFrame, fulfillment_centers: DataFrame, as_of
     return sent.join(missing, "sku_id").select("sku_id", "from_fc_id", "to_fc_id", units.alias("qty")).where("qty > 0")
 
 
+def order_demand_forecast(events: DataFrame, forecast_date: str, history_days: int = 7) -> DataFrame:
+    """The quantity of each SKU that will be ordered at each FC on ``forecast_date``, next to what was.
+
+    The forecast is a straight line over a key's mean quantity per day of recent history. How far to trust that mean
+    is learned from the day before: one line is fitted to that day's quantities of all keys over their means until
+    then. Nothing dated ``forecast_date`` or later affects it. Keys without an earlier order have no row.
+    """
+    day, orders = F.lit(forecast_date).cast("date"), of_kind(events, ORDER_CREATED).where(F.col("event_date").isNotNull())
+    age = F.datediff(day, "event_date")  # 0 on the day itself
+    qty = F.coalesce(F.col("qty").cast("long"), F.lit(0))
+    total = lambda first, last: F.coalesce(F.sum(F.when(age.between(first, last), qty)), F.lit(0))
+    keys = orders.groupBy(*_KEY).agg(
+        total(0, 0).alias("actual_qty"),
+        total(1, 1).alias("last"),
+        total(1, history_days).alias("recent"),
+        total(2, history_days + 1).alias("older"),
+        F.max(age).alias("oldest"),
+    )
+    keys = materialize(keys.where("oldest > 0"))
+    # Only days on which anything was ordered count, as a log may begin later.
+    days = orders.select(age.alias("age")).where(F.col("age").between(1, history_days + 1)).distinct()
+    known = days.agg(F.count_if(F.col("age") <= history_days).alias("recent"), F.count_if(F.col("age") >= 2).alias("older")).first()
+    mean = lambda name: F.col(name) / F.lit(float(max(1, known[name])))
+    line = keys.where("oldest > 1").agg(F.regr_slope("last", mean("older")).alias("slope"), F.regr_intercept("last", mean("older")).alias("start")).first()
+    # Rounded, as sums of doubles differ in their last digits from run to run.
+    slope, start = (1.0, 0.0) if line["slope"] is None else (round(line["slope"], 6), round(line["start"], 6))
+    forecast = F.greatest(F.lit(start) + F.lit(slope) * mean("recent"), F.lit(0.0))
+    return keys.select(*_KEY, forecast.alias("forecast_qty"), "actual_qty")
+
+
 _WEEK_CTE = "WITH " + EVENTS_CTE + """,
 o AS (SELECT sku_id, fc_id, sum(coalesce(qty, 0))::BIGINT AS ordered_qty FROM ev
       WHERE event_type = 'ORDER_CREATED' AND event_time > TIMESTAMP '2026-03-02' AND event_time <= TIMESTAMP '2026-03-09'

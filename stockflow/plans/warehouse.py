@@ -119,6 +119,16 @@ def days_of_cover(spark: SparkSession, root: str, as_of: str = "2026-03-09T00:00
     return replenishment.days_of_cover(event_log(spark, root), as_of, window)
 
 
+def order_demand_forecast(spark: SparkSession, root: str, forecast_date: str = "2026-03-08") -> DataFrame:
+    """The quantity of each SKU forecast to be ordered at each FC on ``forecast_date``, next to what was."""
+    return replenishment.order_demand_forecast(event_log(spark, root), forecast_date)
+
+
+def skus_ordered_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of SKUs that share orders, how often those are split over FCs, and how far beyond chance they meet."""
+    return orders_ops.skus_ordered_together(load_table(spark, root, "inventory_events"))
+
+
 def stock_transfer_plan(spark: SparkSession, root: str, as_of: str = "2026-03-09T00:00:00Z", window: str = "7 days") -> DataFrame:
     """Per SKU, what FCs with more stock than a ``window`` of orders send to those with less."""
     return replenishment.stock_transfer_plan(event_log(spark, root), load_table(spark, root, "fulfillment_centers"), as_of, window)

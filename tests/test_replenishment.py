@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from stockflow.operators import quality, replenishment
+from stockflow.operators import orders, quality, replenishment
 from stockflow.operators.events import normalize_events
 from stockflow.plans import exports, warehouse
 from tests.compare import assert_same
@@ -74,8 +74,31 @@ def test_transfers_go_from_the_greatest_surplus_to_the_greatest_shortage(spark,
     assert sorted(map(tuple, found.collect())) == [("S", "A", "C", 10), ("S", "B", "C", 2)]
 
 
+def test_forecasts_beat_guessing_and_ignore_the_future(spark, sf01):
+    found = warehouse.order_demand_forecast(spark, sf01).collect()
+    actual = [r["actual_qty"] for r in found]
+    mean = sum(actual) / len(actual)
+    error = lambda guesses: sum((g - a) ** 2 for g, a in zip(guesses, actual, strict=True)) / len(actual)
+    assert len(found) > 1000 and min(r["forecast_qty"] for r in found) >= 0
+    before = warehouse.event_log(spark, sf01).where("event_date < '2026-03-08'")
+    last = before.where("event_type = 'ORDER_CREATED' and event_date = '2026-03-07'").groupBy("sku_id", "fc_id").sum("qty").collect()
+    last = {(r[0], r[1]): r[2] or 0 for r in last}
+    ours = error([r["forecast_qty"] for r in found])
+    assert ours < error([mean] * len(found)) and ours < error([last.get((r["sku_id"], r["fc_id"]), 0) for r in found])
+    blind = replenishment.order_demand_forecast(before, "2026-03-08").collect()
+    assert sorted(r[:3] for r in found) == sorted(r[:3] for r in blind)
+
+
+def test_skus_ordered_together(spark):
+    lines = [("1", "a", "A"), ("1", "b", "B"), ("1", "b", "A"), ("2", "a", "A"), ("2", "b", "B"), ("2", "b", "B"), ("3", "c", "A"), ("4", "a", "A"), ("", "a", "A"), (None, "c", "A"), ("", "c", "A")]
+    rows = [event("ORDER_CREATED", sku, fc, order) for order, sku, fc in lines]
+    found = orders.skus_ordered_together(spark.createDataFrame(rows, SCHEMA))
+    assert [tuple(r) for r in found.collect()] == [("a", "b", 2, 1, 2 * 4 / (3 * 2))]
+
+
 def test_plans_equal_the_sql(spark, sf001, odd_dir):
     for folder in (sf001, odd_dir):
         assert_same(warehouse.days_of_cover(spark, folder), folder, replenishment.DAYS_OF_COVER_SQL)
         assert_same(warehouse.stock_transfer_plan(spark, folder), folder, replenishment.STOCK_TRANSFER_PLAN_SQL)
+        assert_same(warehouse.skus_ordered_together(spark, folder), folder, orders.SKUS_ORDERED_TOGETHER_SQL)
         assert_same(exports.clean_event_log(spark, folder), folder, quality.CLEAN_EVENTS_SQL)
