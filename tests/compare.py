@@ -16,6 +16,7 @@ TABLES = (
     "inventory_snapshots",
     "opening_positions",
     "fulfillment_centers",
+    "documents",
 )
 
 
