@@ -8,6 +8,7 @@ Earlier sets stay readable by their number.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,9 @@ METRIC_TABLES = (
     "allocation_success_5m",
     "allocation_lag",
 )
+# Columns whose values may differ between two right runs.
+APPROXIMATE = ("p95_lag_minutes",)
+_LIST = "table_name string, row_count bigint, path string, load_date date, changed_rows bigint"
 
 
 def metric_frames(
@@ -52,17 +56,48 @@ def metric_frames(
     }
 
 
-def write_metric_set(spark: SparkSession, root: str, frames: dict[str, DataFrame]) -> DataFrame:
-    """Write tables as the new set under ``root``, rows in each table's fixed order; returns their names and row counts."""
-    root, counts = root.rstrip("/"), []
+def set_paths(spark: SparkSession, root: str, number: int) -> dict[str, str]:
+    """Where each table of a set lies."""
+    return {r["table_name"]: r["path"] for r in spark.read.schema(_LIST).parquet(f"{root}/v={number}").collect()}
+
+
+def write_metric_set(
+    spark: SparkSession,
+    root: str,
+    frames: dict[str, DataFrame],
+    load_date: dt.date | None = None,
+    state: dict[str, str] | None = None,
+) -> DataFrame:
+    """Write tables as the new set under ``root``, rows in each table's fixed order; returns their names and row counts.
+
+    A set of a daily load also lists its date, how many rows of each table are new or differ from the set
+    before (approximate columns aside), and the paths of the stored ``state`` that the next load goes on from.
+    """
+    root, listed = root.rstrip("/"), []
     data = f"{root}/data/{uuid.uuid4().hex[:12]}"
+    newest = max(committed_versions(spark, root), default=None)
+    before = set_paths(spark, root, newest) if load_date and newest is not None else {}
     for name, table in frames.items():
-        table.orderBy(*sort_columns(name)).write.parquet(f"{data}/{name}")
-        counts.append((name, spark.read.parquet(f"{data}/{name}").count(), f"{data}/{name}"))
-    number = max(committed_versions(spark, root), default=-1) + 1
-    written = spark.createDataFrame(counts, "table_name string, row_count bigint, path string").coalesce(1)
-    written.write.mode("overwrite").parquet(f"{root}/v={number}")
-    return spark.read.parquet(f"{root}/v={number}").select("table_name", "row_count")
+        path = f"{data}/{name}"
+        table.orderBy(*sort_columns(name)).write.parquet(path)
+        stored, changed = spark.read.parquet(path), None
+        rows = stored.count()
+        if load_date:
+            # Keys are unique in a table, so a row that the set before lacks is a new or changed one.
+            old = before.get(name)
+            changed = stored.drop(*APPROXIMATE).subtract(spark.read.parquet(old).drop(*APPROXIMATE)).count() if old else rows
+        listed.append((name, rows, path, load_date, changed))
+    listed += [(name, None, path, load_date, None) for name, path in (state or {}).items()]
+    target = f"{root}/v={0 if newest is None else newest + 1}"
+    spark.createDataFrame(listed, _LIST).coalesce(1).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target).where("row_count is not null").select("table_name", "row_count")
+
+
+def loaded_sets(spark: SparkSession, root: str) -> DataFrame:
+    """For each daily load under ``root`` and each of its tables, the number of rows and of changed ones."""
+    lists = [f"{root.rstrip('/')}/v={n}" for n in committed_versions(spark, root)]
+    found = spark.read.schema(_LIST).parquet(*lists) if lists else spark.createDataFrame([], _LIST)
+    return found.where("load_date is not null and row_count is not null").select("load_date", "table_name", "row_count", "changed_rows")
 
 
 def read_metric(spark: SparkSession, root: str, public_name: str, number: int | None = None) -> DataFrame:
