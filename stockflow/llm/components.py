@@ -1,4 +1,4 @@
-"""Connected components of a graph too large for one machine."""
+"""Connected components of a graph too large for one machine, and joins whose keys may be very frequent."""
 
 from __future__ import annotations
 
@@ -7,6 +7,23 @@ from pyspark.sql import functions as F
 
 from stockflow.session import materialize
 
+# At most so many keys count as frequent: those with more than this fraction of all rows.
+FREQUENT_KEYS = 10_000
+
+
+def join_frequent(rows: DataFrame, values: DataFrame, key: str) -> DataFrame:
+    """``rows`` with the columns that ``values`` has for their ``key``, also where few keys hold most rows.
+
+    ``values`` is a stored table with one row for each key and, in ``n``, about how many of ``rows`` have it.
+    Fewer than :data:`FREQUENT_KEYS` keys can each have more than that fraction of the rows. Their values are
+    sent to all tasks, so their rows stay where they are; the others are shuffled, none of them with a large share.
+    """
+    total = values.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    frequent = F.col("n") * FREQUENT_KEYS > total
+    known = F.broadcast(values.where(frequent).drop("n"))
+    others = rows.join(known.select(key), key, "left_anti").join(values.where(~frequent).drop("n"), key)
+    return rows.join(known, key).unionByName(others)
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For each node of ``links`` (columns a, b), the smallest node it is connected to.
@@ -15,8 +32,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     at the smallest among them, first the greater neighbours and then the
     others, until all nodes of a component point straight at its smallest one;
     that takes about as many rounds as the logarithm of the longest path. A node
-    with very many links is a group that is summed up before it is shuffled and
-    a join key whose rows adaptive execution deals out, never one task's work.
+    with very many links is summed up before it is shuffled, and its links are
+    joined where they are read, so it is never one task's work.
     Links with a NULL end are ignored, repeated ones and loops do no harm, and
     no links give no rows.
     """
@@ -47,7 +64,8 @@ def _point_at_least(links: DataFrame, greater: bool) -> DataFrame:
     around = links.select("a", "b")
     if greater:
         around = around.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = around.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
+    least = around.groupBy("a").agg(F.least("a", F.min("b")).alias("least"), F.count("*").alias("n"))
+    least = materialize(least)
     moved = around.where("b > a") if greater else around
-    near = moved.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    near = join_frequent(moved, least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
     return near.union(least.select("a", F.col("least").alias("b"))).where("a != b")

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stockflow.llm.components import connected_components
+from stockflow.llm.components import connected_components, join_frequent
 from stockflow.llm.sampling import hash_chance
 from stockflow.session import load_table, materialize, ship_package
 
@@ -246,12 +246,14 @@ def near_duplicates(
     has an id. Other columns are ignored; an empty table gives no rows.
     """
     prints = materialize(add_simhash(docs, shingle_words, id_col, text_col).withColumnRenamed(id_col, "_id"))
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("_id").alias("first_id")))
+    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("_id").alias("first_id"), F.count("*").alias("n")))
     groups = connected_components(near_links(distinct, bits)).withColumnRenamed("node", "fingerprint")
     grouped = distinct.join(groups, "fingerprint", "left").withColumn("group", F.coalesce("component", "fingerprint"))
-    named = grouped.groupBy("group").agg(F.min("first_id").alias("component_id"))
-    labels = grouped.select("fingerprint", "group").join(named, "group").select("fingerprint", "component_id")
-    return prints.join(labels, "fingerprint").select(F.col("_id").alias(id_col), "fingerprint", "component_id")
+    grouped = materialize(grouped.select("fingerprint", "first_id", "group", F.col("n").alias("copies")))
+    named = materialize(grouped.groupBy("group").agg(F.min("first_id").alias("component_id"), F.count("*").alias("n")))
+    labels = join_frequent(grouped, named, "group").select("fingerprint", "component_id", F.col("copies").alias("n"))
+    found = join_frequent(prints, materialize(labels), "fingerprint")
+    return found.select(F.col("_id").alias(id_col), "fingerprint", "component_id")
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -369,3 +369,14 @@ def test_secrets_and_linked_parts(spark):
 def test_checksums_are_of_little_endian_ids(docs):
     rows = packing.pack_documents(docs.where("doc_id = 10")).select(F.crc32("token_ids").alias("c")).collect()
     assert rows[0]["c"] == zlib.crc32(reference_ids("a").tobytes())
+
+
+def test_join_with_frequent_and_rare_keys(spark, monkeypatch):
+    from stockflow.llm import components
+
+    monkeypatch.setattr(components, "FREQUENT_KEYS", 4)
+    rows = spark.range(1000).select(F.when(F.col("id") < 700, 0).otherwise(F.col("id") % 50).alias("key"), "id")
+    values = rows.groupBy("key").agg(F.max("id").alias("last"), F.count("*").alias("n"))
+    found = components.join_frequent(rows, values, "key")
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, rows.join(values.drop("n"), "key").collect()))
+    assert components.join_frequent(rows.limit(0), values.limit(0), "key").count() == 0
