@@ -31,6 +31,8 @@ from stockflow.session import load_table, materialize, ship_package
 
 SEED = 42
 _VOTES_AT_A_TIME = 1 << 15
+_LEAF_BITS = 20  # of a shard's number, for its leaf in the last tree
+_DEALT = "shard long, guest boolean, fingerprint long"
 
 
 def simhash(text: str, shingle_words: int) -> int:
@@ -173,32 +175,77 @@ class Shard:
         return queries[pairs[0]], self.points[pairs[1]]
 
 
-def near_links(prints: DataFrame, bits: int, shard_rows: int = 16_384, sample_per_shard: int = 64) -> DataFrame:
+def _dealt(tree: VantageTree, part: int, points: np.ndarray, guests: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The points with the leaves of ``tree`` that they belong to or visit; leaves are numbered within ``part``."""
+    home = np.zeros(len(points), np.int32)
+    for leaf, which in tree.visits(points, 0):
+        home[which] = leaf
+    home[guests] = -1  # they only visit
+    for leaf, which in tree.visits(points, tree.reach):
+        which = which[home[which] <= leaf]  # one of the two ends of a pair is enough
+        columns = [np.full(len(which), (part << _LEAF_BITS) + leaf), home[which] != leaf, points[which].view(np.int64)]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["shard", "guest", "fingerprint"])
+
+
+def _split_parts(dealt: DataFrame, parts: int, chance: float, leaf_rows: int, bits: int) -> DataFrame:
+    """Deal each part out again by a tree of its own, fitted in its task on a sample that comes first."""
+
+    def run(batches):
+        current, sample, tree = None, [], None
+        for batch in batches:
+            part, guest, prints, later = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+            prints = prints.view(np.uint64)
+            cuts = np.flatnonzero((np.diff(part) != 0) | (np.diff(later.astype(np.int8)) != 0)) + 1
+            for start, stop in zip([0, *cuts], [*cuts, len(part)]):
+                if stop == start:
+                    continue
+                if part[start] != current or (later[start] and tree is None):
+                    if sample:  # it is complete now
+                        points = np.concatenate(sample)
+                        tree = VantageTree(np.sort(points), leaf_rows, bits)
+                        yield from _dealt(tree, current, points, np.zeros(len(points), bool))
+                    if part[start] != current:
+                        tree = None
+                    current, sample = int(part[start]), []
+                if not later[start]:
+                    sample.append(prints[start:stop])
+                    continue
+                tree = tree or VantageTree(prints[:0], leaf_rows, bits)
+                yield from _dealt(tree, current, prints[start:stop], guest[start:stop])
+        if sample:
+            points = np.concatenate(sample)
+            yield from _dealt(VantageTree(np.sort(points), leaf_rows, bits), current, points, np.zeros(len(points), bool))
+
+    later = F.col("guest") | (hash_chance("fingerprint") > chance)
+    ordered = dealt.withColumn("later", later).repartition(parts, "shard").sortWithinPartitions("shard", "later")
+    return ordered.mapInArrow(run, _DEALT)
+
+
+def near_links(
+    prints: DataFrame, bits: int, shard_rows: int = 16_384, sample_per_shard: int = 64, fan_out: int = 1024
+) -> DataFrame:
     """Links (a, b) that connect all of the distinct ``prints`` that differ in at most ``bits`` bits.
 
     Not every near pair is a row, but every one is connected by the rows. The
     tree that deals out the shards is fitted on about ``sample_per_shard``
     fingerprints for each shard; what it misjudges costs balance, never links.
+    One tree deals out at most ``fan_out`` parts, so its sample has about
+    ``fan_out * sample_per_shard`` fingerprints however many there are. Where
+    more shards are needed, each part is dealt out again by a tree of its own.
     """
     ship_package(prints.sparkSession)
     total = prints.count()
     shards = max(1, 1 << math.ceil(math.log2(max(1, total / shard_rows))))
-    share = shards * sample_per_shard / max(1, total)
-    sample = prints.where(hash_chance("fingerprint") <= share).select("fingerprint").toPandas()
+    parts = min(shards, fan_out)
+    share = sample_per_shard / max(1, total)
+    sample = prints.where(hash_chance("fingerprint") <= parts * share).select("fingerprint").toPandas()
     points = np.sort(sample["fingerprint"].to_numpy(np.int64)).view(np.uint64)
     tree = VantageTree(points, sample_per_shard, bits)
 
     def deal(batches):
         for batch in batches:
             points = batch[0].to_numpy(zero_copy_only=False).view(np.uint64)
-            home = np.zeros(len(points), np.int32)
-            for leaf, which in tree.visits(points, 0):
-                home[which] = leaf
-            for leaf, which in tree.visits(points, bits):
-                which = which[home[which] <= leaf]  # one of the two ends of a pair is enough
-                guest = home[which] != leaf
-                columns = [np.full(len(which), leaf, np.int32), guest, points[which].view(np.int64)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["shard", "guest", "fingerprint"])
+            yield from _dealt(tree, 0, points, np.zeros(len(points), bool))
 
     def search(batches):
         current, own, shard = None, [], None
@@ -224,7 +271,10 @@ def near_links(prints: DataFrame, bits: int, shard_rows: int = 16_384, sample_pe
         if own:
             yield _links_batch(*Shard(np.concatenate(own), bits).own_links())
 
-    dealt = prints.select("fingerprint").mapInArrow(deal, "shard int, guest boolean, fingerprint long")
+    dealt = prints.select("fingerprint").mapInArrow(deal, _DEALT)
+    while parts < shards:
+        finer = min(shards, parts * fan_out)
+        dealt, parts = _split_parts(dealt, parts, finer * share, sample_per_shard, bits), finer
     ordered = dealt.repartition(shards, "shard").sortWithinPartitions("shard", "guest")
     return ordered.mapInArrow(search, "a long, b long")
 

@@ -144,7 +144,8 @@ def test_near_duplicates_of_odd_rows(docs, empty):
     assert simhash.near_duplicates(empty).count() == 0
 
 
-def test_near_links_connect_what_brute_force_connects(spark):
+@pytest.mark.parametrize("fan_out", [1024, 4])
+def test_near_links_connect_what_brute_force_connects(spark, fan_out):
     rng = random.Random(7)
     centres = [rng.getrandbits(64) for _ in range(150)]
     points = {c ^ sum(1 << b for b in rng.sample(range(64), rng.randint(0, 5))) for c in centres for _ in range(12)}
@@ -152,7 +153,7 @@ def test_near_links_connect_what_brute_force_connects(spark):
     a, b = np.nonzero(np.bitwise_count(points[:, None] ^ points) <= 3)
     expected = simhash.merge_labels(len(points), a, b)
     frame = spark.createDataFrame([(int(p),) for p in points.view(np.int64)], "fingerprint long")
-    links = simhash.near_links(frame, bits=3, shard_rows=100, sample_per_shard=20)
+    links = simhash.near_links(frame, bits=3, shard_rows=100, sample_per_shard=20, fan_out=fan_out)
     rows = connected_components(links).collect()
     group = {r["node"]: r["component"] for r in rows}
     found = [group.get(int(p), int(p)) for p in points.view(np.int64)]
