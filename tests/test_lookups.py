@@ -53,6 +53,23 @@ def test_alternatives_equal_a_replay(spark, chunk_seconds):
     assert lookups.backorder_alternatives(events.limit(0), fcs).count() == 0
 
 
+@pytest.mark.parametrize("hot_rows", [0, 100])
+def test_alternatives_of_skus_split_by_time_equal_a_replay(spark, hot_rows):
+    rows = log(random.Random(hot_rows), 600)
+    events = spark.createDataFrame(rows, SCHEMA).repartition(3)
+    fcs = spark.createDataFrame(FCS, "fc_id string, is_active boolean")
+    found = lookups.backorder_alternatives(events, fcs, 7200, hot_rows)
+    assert sorted(spark_rows(found), key=str) == sorted(plainly(rows), key=str)
+
+
+def test_a_moment_is_one_row_however_many_fcs_have_the_sku(spark):
+    time = dt.datetime(2026, 3, 2)
+    rows = [("STOCK_UPDATE", "S", f"F{i}", None, None, 5, 0, 5, time) for i in range(50)]
+    moments = spark.createDataFrame([("S", time)] * 30 + [("other", time)], "sku_id string, asked_at timestamp")
+    found = lookups.positions_at(spark.createDataFrame(rows, SCHEMA), moments, "asked_at").collect()
+    assert sorted(len(r.positions) for r in found) == [0] + [50] * 30
+
+
 def test_alternatives_equal_the_sql(spark, sf001, odd_dir):
     for folder in (sf001, odd_dir):
         assert_same(warehouse.backorder_alternatives(spark, folder), folder, lookups.BACKORDER_ALTERNATIVES_SQL)
