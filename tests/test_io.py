@@ -66,6 +66,14 @@ def test_jsonl_export_round_trips_through_the_reader(spark, sf001):
     assert set(line) == set(EVENT_COLUMNS) | {"event_time", "event_date"}
 
 
+def test_jsonl_files_are_far_smaller_than_their_lines(spark, sf001):
+    events = normalize_events(spark.read.parquet(os.path.join(sf001, "inventory_events.parquet")))
+    path = tempfile.mkdtemp(prefix="jsonl-size-") + "/out"
+    jsonl.write_jsonl(jsonl.export_columns(events), path)
+    stored = sum(os.path.getsize(os.path.join(path, name)) for name in os.listdir(path))
+    assert stored < sum(len(r.value) for r in spark.read.text(path).collect()) / 5
+
+
 def test_iso_text_keeps_fractions_only_when_present(spark):
     from stockflow.functions import iso_utc_text
 
