@@ -16,6 +16,10 @@ from stockflow.schema import (
     ORDER_CREATED,
     STOCK_UPDATE,
 )
+from stockflow.session import materialize
+
+# Up to this many hashes of repeated rows (some 100 MB) are sent to every executor; more are joined by a shuffle.
+SENT_HASHES = 4_000_000
 
 
 def _fc_lookup(fulfillment_centers: DataFrame) -> DataFrame:
@@ -65,9 +69,17 @@ def region_mismatch_events(events: DataFrame, fulfillment_centers: DataFrame) ->
 
 
 def duplicate_event_report(events: DataFrame) -> DataFrame:
-    """Distinct event rows that occur at least twice, with their number of copies."""
+    """Distinct event rows that occur at least twice, with their number of copies.
+
+    Rows are first counted by a hash of 64 bits, so that only those whose hash occurs again are held and compared whole.
+    """
+    rows = events.select(*EVENT_COLUMNS, F.xxhash64(*EVENT_COLUMNS).alias("_hash"))
+    repeated = materialize(rows.groupBy("_hash").count().where("count >= 2").select("_hash"))
+    if repeated.count() <= SENT_HASHES:
+        repeated = F.broadcast(repeated)
     return (
-        events.groupBy(*EVENT_COLUMNS)
+        rows.join(repeated, "_hash", "left_semi")
+        .groupBy(*EVENT_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
     )

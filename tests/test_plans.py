@@ -3,8 +3,11 @@
 import contextlib
 import io
 
-from stockflow.operators import dashboard
+import pytest
+
+from stockflow.operators import dashboard, quality
 from stockflow.plans import warehouse as w
+from stockflow.schema import EVENT_SCHEMA
 
 
 def _plan(df) -> str:
@@ -55,3 +58,14 @@ def test_allocations_are_not_hinted_for_broadcast(spark, sf01):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     assert "BroadcastExchange" not in plan
     assert "SortMergeJoin" in plan
+
+
+@pytest.mark.parametrize("sent", [0, 10])
+def test_only_rows_whose_hash_repeats_are_grouped_whole(spark, monkeypatch, sent):
+    monkeypatch.setattr(quality, "SENT_HASHES", sent)
+    # Made-up events; the two with one text in different columns have the same hash.
+    rows = [{"event_type": "A", "qty": 1}] * 3 + [{"event_type": "B"}, {"sku_id": "same"}, {"fc_id": "same"}]
+    found = quality.duplicate_event_report(spark.createDataFrame(rows, EVENT_SCHEMA))
+    assert [(r.event_type, r.qty, r.copies) for r in found.collect()] == [("A", 1, 3)]
+    steps = _plan(found).split("\n\n")[0]
+    assert "LeftSemi" in steps[steps.rindex("HashAggregate") :]
